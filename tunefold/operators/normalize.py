@@ -24,10 +24,11 @@ TRACK_COLUMNS = ("name", "disc_number", "duration_ms", "explicit", "href", "prev
 ARTIST_COLUMNS = ("name", "href", "uri")
 
 
-def _newest_by_key(rows: DataFrame, key: str, out_key: str, columns: tuple[str, ...]) -> DataFrame:
-    """One row per key holding the newest values of ``columns`` (rows carry ``run_ts``)."""
-    best = rows.groupBy(F.col(key).alias(out_key)).agg(newest(("run_ts",) + columns).alias("_n"))
-    return best.select(out_key, *[F.col(f"_n.{c}").alias(c) for c in columns])
+def _newest_by_key(rows: DataFrame, key: str, out_key: str, columns: tuple[str, ...],
+                   by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``by + key`` holding the newest values of ``columns`` (rows carry ``run_ts``)."""
+    best = rows.groupBy(*by, F.col(key).alias(out_key)).agg(newest(("run_ts",) + columns).alias("_n"))
+    return best.select(*by, out_key, *[F.col(f"_n.{c}").alias(c) for c in columns])
 
 
 def explode_albums(entries: DataFrame) -> DataFrame:
@@ -47,82 +48,85 @@ def explode_tracks(tracks: DataFrame) -> DataFrame:
             .dropDuplicates(["object_key", "album_position", "track_position"]))
 
 
-def albums(entries: DataFrame) -> DataFrame:
-    """Albums table: ``media_id`` and six album columns from the newest fetch."""
-    rows = entries.select("run_ts", F.col("album.id").alias("id"),
+def albums(entries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Albums table: ``media_id`` and six album columns from the newest fetch.
+
+    ``by`` names extra grouping columns carried by the entries, e.g. ``snapshot_date``
+    to build every daily snapshot in one pass."""
+    rows = entries.select(*by, "run_ts", F.col("album.id").alias("id"),
                           *[F.col(f"album.{c}").alias(c) for c in ALBUM_COLUMNS])
-    return _newest_by_key(rows, "id", "media_id", ALBUM_COLUMNS)
+    return _newest_by_key(rows, "id", "media_id", ALBUM_COLUMNS, by)
 
 
-def _album_values(entries: DataFrame, field: str, out: str) -> DataFrame:
-    return (entries.select(F.col("album.id").alias("media_id"), F.explode(f"album.{field}").alias(out))
+def _album_values(entries: DataFrame, field: str, out: str, by: tuple[str, ...]) -> DataFrame:
+    return (entries.select(*by, F.col("album.id").alias("media_id"), F.explode(f"album.{field}").alias(out))
             .where(F.col(out).isNotNull()))
 
 
-def album_genres(entries: DataFrame) -> DataFrame:
+def album_genres(entries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``(media_id, genre, 'album')`` links."""
-    return _album_values(entries, "genres", "genre").withColumn("media_type", F.lit("album")).distinct()
+    return _album_values(entries, "genres", "genre", by).withColumn("media_type", F.lit("album")).distinct()
 
 
-def album_markets(entries: DataFrame) -> DataFrame:
+def album_markets(entries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``(media_id, market, 'album')`` links."""
-    return _album_values(entries, "available_markets", "market").withColumn("media_type", F.lit("album")).distinct()
+    return _album_values(entries, "available_markets", "market", by).withColumn("media_type", F.lit("album")).distinct()
 
 
-def album_artists(entries: DataFrame) -> DataFrame:
+def album_artists(entries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``(media_id, artist_id, 'album')`` album-level credits."""
-    credits = entries.select(F.col("album.id").alias("media_id"), F.explode("album.artists").alias("a"))
+    credits = entries.select(*by, F.col("album.id").alias("media_id"), F.explode("album.artists").alias("a"))
     return (credits.where(F.col("a").isNotNull() & non_empty(F.col("a.id")))
-            .select("media_id", F.col("a.id").alias("artist_id"), F.lit("album").alias("media_type"))
+            .select(*by, "media_id", F.col("a.id").alias("artist_id"), F.lit("album").alias("media_type"))
             .distinct())
 
 
-def album_images(entries: DataFrame) -> DataFrame:
+def album_images(entries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One image per album: newest fetch, then the tallest, widest, largest url."""
-    images = (entries.select("run_ts", F.col("album.id").alias("media_id"), F.explode("album.images").alias("i"))
+    images = (entries.select(*by, "run_ts", F.col("album.id").alias("media_id"), F.explode("album.images").alias("i"))
               .where(F.col("i").isNotNull()))
-    best = images.groupBy("media_id").agg(
+    best = images.groupBy(*by, "media_id").agg(
         F.max(F.struct("run_ts", F.col("i.height").alias("height"), F.col("i.width").alias("width"),
                        F.col("i.url").alias("url"))).alias("_n"))
-    return best.select("media_id", "_n.height", "_n.width", "_n.url", F.lit("album").alias("media_type"))
+    return best.select(*by, "media_id", "_n.height", "_n.width", "_n.url", F.lit("album").alias("media_type"))
 
 
-def album_tracks(tracks: DataFrame) -> DataFrame:
+def album_tracks(tracks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``(album_id, track_id)`` links."""
-    return tracks.select("album_id", F.col("track.id").alias("track_id")).distinct()
+    return tracks.select(*by, "album_id", F.col("track.id").alias("track_id")).distinct()
 
 
-def track_markets(tracks: DataFrame) -> DataFrame:
+def track_markets(tracks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``(media_id, market, 'track')`` links from each track's own markets."""
-    return (tracks.select(F.col("track.id").alias("media_id"), F.explode("track.available_markets").alias("market"))
+    return (tracks.select(*by, F.col("track.id").alias("media_id"), F.explode("track.available_markets").alias("market"))
             .where(F.col("market").isNotNull())
             .withColumn("media_type", F.lit("track")).distinct())
 
 
-def _track_credits(tracks: DataFrame) -> DataFrame:
-    credits = tracks.select("run_ts", F.col("track.id").alias("track_id"), F.explode("track.artists").alias("a"))
+def _track_credits(tracks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    credits = tracks.select(*by, "run_ts", F.col("track.id").alias("track_id"), F.explode("track.artists").alias("a"))
     return (credits.where(F.col("a").isNotNull() & non_empty(F.col("a.id")))
-            .select("run_ts", "track_id", F.col("a.id").alias("artist_id"),
+            .select(*by, "run_ts", "track_id", F.col("a.id").alias("artist_id"),
                     *[F.col(f"a.{c}").alias(c) for c in ARTIST_COLUMNS]))
 
 
-def track_artists(tracks: DataFrame) -> DataFrame:
+def track_artists(tracks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``(media_id, artist_id, 'track')`` links."""
-    return (_track_credits(tracks)
-            .select(F.col("track_id").alias("media_id"), "artist_id", F.lit("track").alias("media_type"))
+    return (_track_credits(tracks, by)
+            .select(*by, F.col("track_id").alias("media_id"), "artist_id", F.lit("track").alias("media_type"))
             .distinct())
 
 
-def tracks_table(tracks: DataFrame) -> DataFrame:
+def tracks_table(tracks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Tracks table: ``media_id`` and eight track columns from the newest appearance."""
-    rows = tracks.select("run_ts", F.col("track.id").alias("id"),
+    rows = tracks.select(*by, "run_ts", F.col("track.id").alias("id"),
                          *[F.col(f"track.{c}").alias(c) for c in TRACK_COLUMNS])
-    return _newest_by_key(rows, "id", "media_id", TRACK_COLUMNS)
+    return _newest_by_key(rows, "id", "media_id", TRACK_COLUMNS, by)
 
 
-def artists(tracks: DataFrame) -> DataFrame:
+def artists(tracks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Artists credited on some track, newest credit wins.  Album-only artists are absent."""
-    return _newest_by_key(_track_credits(tracks), "artist_id", "artist_id", ARTIST_COLUMNS)
+    return _newest_by_key(_track_credits(tracks, by), "artist_id", "artist_id", ARTIST_COLUMNS, by)
 
 
 def all_artists(entries: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -135,10 +139,10 @@ def all_artists(entries: DataFrame, tracks: DataFrame) -> DataFrame:
     return _newest_by_key(credits, "artist_id", "artist_id", ARTIST_COLUMNS)
 
 
-def audio_features(objects: DataFrame) -> DataFrame:
+def audio_features(objects: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Twelve measures per feature-object id from the newest object."""
     keyed = objects.where(non_empty("id"))
-    return _newest_by_key(keyed, "id", "media_id", FEATURE_NAMES)
+    return _newest_by_key(keyed, "id", "media_id", FEATURE_NAMES, by)
 
 
 def media_links(entries: DataFrame) -> DataFrame:
