@@ -122,8 +122,10 @@ def album_entries(docs: DataFrame) -> DataFrame:
 
 def track_entries(entries: DataFrame) -> DataFrame:
     """One row per usable track of an album entry:
-    ``(object_key, run_ts, album_position, album_id, track_position, track)``."""
-    return (entries.select("object_key", "run_ts", F.col("position").alias("album_position"),
+    ``(object_key, run_ts, album_position, album_id, track_position, track)``, plus any
+    extra columns the entries carry (such as ``snapshot_date``)."""
+    carried = [c for c in entries.columns if c not in ("object_key", "run_ts", "position", "album")]
+    return (entries.select("object_key", "run_ts", *carried, F.col("position").alias("album_position"),
                            F.col("album.id").alias("album_id"),
                            F.posexplode(F.col("album.tracks.items")).alias("track_position", "track"))
             .where(F.col("track").isNotNull() & non_empty(F.col("track.id"))))
