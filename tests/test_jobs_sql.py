@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.sqlcheck import assert_same, data_dir, duck
-from tunefold.plans import analytics, landing, report_jobs, state, streams, structure
+from tunefold.plans import analytics, collect, landing, report_jobs, state, streams, structure
 from tunefold.plans.analytics_sql import SQL as ANALYTICS_SQL
 from tunefold.plans.jobs_sql import SQL as JOBS_SQL
 
-MODULES = [analytics, landing, report_jobs, state, streams, structure]
+MODULES = [analytics, collect, landing, report_jobs, state, streams, structure]
 
 
 def _query(name):

@@ -104,7 +104,10 @@ def expand_catalog_job(spark: SparkSession, root: str, out: str) -> DataFrame:
                         .select("object_key", F.lit("albums").alias("entity"), F.lit(None).cast("string").alias("request_key"),
                                 F.lit(None).cast("bigint").alias("page_offset"), "run_ts", "payload"))
 
-    first = K.first_track_artists(D.album_entries(D.album_documents(hop3, (), ("artists",))))
+    hop3_entries = D.album_entries(D.album_documents(hop3, (), ("artists",)))
+    first = K.first_track_artists(hop3_entries)
+    first_tracks = (hop3_entries.select(F.get(F.col("album.tracks.items"), 0).getField("id").alias("key"))
+                    .where(non_empty("key")).distinct())
     artist_docs = D.artist_documents(read_table(spark, root, "landed_artists"))
     artist_holdings = (artist_docs.select("object_key", F.explode("artists").alias("a"))
                        .where(F.col("a").isNotNull() & non_empty(F.col("a.id")))
@@ -112,7 +115,7 @@ def expand_catalog_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     reached_artists = _batched_holdings(run, 4, "artists", first.select(F.col("artist_id").alias("key")), artist_holdings)
 
     features = read_table(spark, root, "landed_features").where(D.is_json("payload"))
-    track_keys = first.select(F.col("track_id").alias("key")).distinct().withColumn("entity", F.lit("audiofeatures"))
+    track_keys = first_tracks.withColumn("entity", F.lit("audiofeatures"))
     reached_features = features.join(track_keys.select(F.col("key").alias("track_id")), "track_id", "left_semi")
     run.dead_letters(5, track_keys, reached_features.select(F.col("track_id").alias("key")).distinct())
 

@@ -75,6 +75,34 @@ STRUCTURE_DAY_SQL = (f"{_PER_DAY}, day AS (SELECT max({utc_day('run_ts')}) AS d
 
 _FEATURE_UPSERT = NORMALIZED_AUDIO_FEATURES_SQL
 
+EXPAND_CATALOG_SQL = (
+    "WITH disc AS (SELECT DISTINCT object_key, entity, request_key, payload FROM landed_discovery WHERE json_valid(payload)), "
+    "hop0 AS (SELECT * FROM disc WHERE entity = 'categories'), "
+    "cats AS (SELECT c->>'$.id' AS k FROM (SELECT unnest(json_extract(payload, '$.categories.items[*]')) AS c FROM hop0 "
+    "  WHERE json_type(payload, '$.categories.items') = 'ARRAY') WHERE json_type(c) = 'OBJECT' AND c->>'$.id' <> ''), "
+    "hop1 AS (SELECT * FROM disc WHERE entity = 'catnewreleases' AND request_key IN (SELECT k FROM cats)), "
+    "pls AS (SELECT (p->>'$.owner.id') || '~' || (p->>'$.id') AS k FROM (SELECT unnest(json_extract(payload, '$.playlists.items[*]')) AS p "
+    "  FROM hop1 WHERE json_type(payload, '$.playlists.items') = 'ARRAY') "
+    "  WHERE json_type(p) = 'OBJECT' AND p->>'$.owner.id' <> '' AND p->>'$.id' <> ''), "
+    "hop2 AS (SELECT * FROM disc WHERE entity = 'playlisttracks' AND request_key IN (SELECT k FROM pls)), "
+    "alb AS (SELECT i->>'$.track.album.id' AS k FROM (SELECT unnest(json_extract(payload, '$.items[*]')) AS i FROM hop2 "
+    "  WHERE json_type(payload, '$.items') = 'ARRAY') WHERE json_type(i) = 'OBJECT' AND i->>'$.track.album.id' <> ''), "
+    f"{ALBUM_ENTRIES_CTE}, "
+    "hop3 AS (SELECT DISTINCT object_key FROM album_entries WHERE album_id IN (SELECT k FROM alb)), "
+    "firsts AS (SELECT json_extract(album, '$.tracks.items[0]') AS t FROM album_entries "
+    "  WHERE object_key IN (SELECT object_key FROM hop3) AND json_type(album, '$.tracks.items[0]') = 'OBJECT'), "
+    "first_ids AS (SELECT t->>'$.id' AS k FROM firsts WHERE t->>'$.id' <> ''), "
+    "first_artists AS (SELECT a->>'$.id' AS k FROM (SELECT unnest(json_extract(t, '$.artists[*]')) AS a FROM firsts "
+    "  WHERE t->>'$.id' <> '' AND json_type(t, '$.artists') = 'ARRAY') WHERE json_type(a) = 'OBJECT' AND a->>'$.id' <> ''), "
+    "artist_docs AS (SELECT DISTINCT object_key, payload FROM landed_artists "
+    "  WHERE json_valid(payload) AND json_type(payload, '$.artists') = 'ARRAY'), "
+    "hop4a AS (SELECT DISTINCT object_key FROM (SELECT object_key, unnest(json_extract(payload, '$.artists[*]')) AS a FROM artist_docs) "
+    "  WHERE json_type(a) = 'OBJECT' AND a->>'$.id' IN (SELECT k FROM first_artists)), "
+    "hop4f AS (SELECT DISTINCT object_key FROM landed_features WHERE json_valid(payload) AND track_id IN (SELECT k FROM first_ids)) "
+    "SELECT DISTINCT object_key, entity FROM hop0 UNION SELECT DISTINCT object_key, entity FROM hop1 "
+    "UNION SELECT DISTINCT object_key, entity FROM hop2 UNION SELECT object_key, 'albums' FROM hop3 "
+    "UNION SELECT object_key, 'artists' FROM hop4a UNION SELECT object_key, 'audiofeatures' FROM hop4f")
+
 SQL = {
     "album_daily_snapshots": ALBUM_DAILY_SNAPSHOTS_SQL,
     "top_markets_all_snapshots": TOP_MARKETS_ALL_SNAPSHOTS_SQL,
@@ -90,4 +118,5 @@ SQL = {
     "stream_feature_upsert": _FEATURE_UPSERT,
     "structure_incremental": STRUCTURE_INCREMENTAL_SQL,
     "structure_day": STRUCTURE_DAY_SQL,
+    "expand_catalog": EXPAND_CATALOG_SQL,
 }
