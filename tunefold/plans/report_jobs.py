@@ -35,11 +35,13 @@ LIMIT 10
 """
 
 
-def write_all_snapshots(spark: SparkSession, root: str, snapshots: str) -> None:
-    """Structure every run day of the landed tables into ``snapshots`` in one pass."""
+def write_all_snapshots(spark: SparkSession, root: str, snapshots: str,
+                        tables: tuple[str, ...] | None = None) -> None:
+    """Structure every run day of the landed tables into ``snapshots`` (all outputs, or
+    the ``tables`` named)."""
     entries, objects = ST._parsed(read_table(spark, root, "landed_albums"),
                                   read_table(spark, root, "landed_features"), dated=True)
-    ST.write_outputs(ST.build_outputs(entries, objects, by=("snapshot_date",)), snapshots)
+    ST.write_parsed_outputs(entries, objects, snapshots, by=("snapshot_date",), only=tables)
 
 
 def write_report_csv(df: DataFrame, out: str, name: str, stamp: str) -> str:
@@ -64,13 +66,13 @@ def run_report(spark: SparkSession, snapshots: str, out: str, name: str, sql: st
 
 def report_top_markets(spark: SparkSession, root: str) -> DataFrame:
     out = work_folder(spark, "reports")
-    write_all_snapshots(spark, root, f"{out}/snapshots")
+    write_all_snapshots(spark, root, f"{out}/snapshots", ("albums", "album_markets"))
     return run_report(spark, f"{out}/snapshots", out, "top_10_markets", TOP_MARKETS_REPORT,
                       "market string, release_count bigint", report_stamp(spark, root))
 
 
 def report_top_albums(spark: SparkSession, root: str) -> DataFrame:
     out = work_folder(spark, "reports")
-    write_all_snapshots(spark, root, f"{out}/snapshots")
+    write_all_snapshots(spark, root, f"{out}/snapshots", ("albums", "album_artists", "artists"))
     return run_report(spark, f"{out}/snapshots", out, "top_albums", TOP_ALBUMS_REPORT,
                       "album_name string, popularity bigint, artist_name string", report_stamp(spark, root))

@@ -30,10 +30,12 @@ def on_day(df: DataFrame, day: dt.date, column: str = "run_ts") -> DataFrame:
     return df.where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
 
 
-def build_outputs(entries: DataFrame, objects: DataFrame, by: tuple[str, ...] = ()) -> dict[str, DataFrame]:
-    """The eleven catalog outputs of parsed album entries (with tracks) and feature objects."""
+def build_outputs(entries: DataFrame, objects: DataFrame, by: tuple[str, ...] = (),
+                  only: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """The eleven catalog outputs of parsed album entries (with tracks) and feature
+    objects, or the ``only`` ones named."""
     tracks = D.track_entries(entries)
-    return {
+    outputs = {
         "albums": N.albums(entries, by),
         "album_genres": N.album_genres(entries, by),
         "album_images": N.album_images(entries, by),
@@ -46,6 +48,7 @@ def build_outputs(entries: DataFrame, objects: DataFrame, by: tuple[str, ...] =
         "artists": N.artists(tracks, by),
         "audio_features": N.audio_features(objects, by),
     }
+    return {k: v for k, v in outputs.items() if only is None or k in only}
 
 
 def _parsed(landed_albums: DataFrame, landed_features: DataFrame, dated: bool):
@@ -64,6 +67,22 @@ def write_outputs(outputs: dict[str, DataFrame], out_root: str, day: dt.date | N
         S.write_snapshot(df, out_root, name)
 
 
+def write_parsed_outputs(entries: DataFrame, objects: DataFrame, out_root: str, day: dt.date | None = None,
+                         by: tuple[str, ...] = (), only: tuple[str, ...] | None = None) -> None:
+    """Derive and write the outputs from documents parsed once.
+
+    The parsed album entries and feature objects are kept (memory, then local disk)
+    while the outputs are written, so each document is parsed a single time however
+    many outputs it feeds."""
+    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
+    objects = objects.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_outputs(build_outputs(entries, objects, by, only), out_root, day)
+    finally:
+        entries.unpersist()
+        objects.unpersist()
+
+
 def quarantine(spark: SparkSession, landed: list[tuple[str, DataFrame]], out_root: str,
                day: dt.date | None = None) -> None:
     """Write the documents that are not JSON at all to ``<out>/dead_letters`` by run day."""
@@ -72,8 +91,7 @@ def quarantine(spark: SparkSession, landed: list[tuple[str, DataFrame]], out_roo
         part = with_entity(df, table).select("object_key", "entity", "run_ts", "landed_at", "payload")
         docs = part if docs is None else docs.unionByName(part)
     dead = Q.malformed_documents(docs).withColumn("snapshot_date", utc_date("run_ts"))
-    (dead.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(f"{out_root.rstrip('/')}/dead_letters"))
+    S.write_partitioned(dead, f"{out_root.rstrip('/')}/dead_letters", ["snapshot_date"])
 
 
 def structure_day_job(spark: SparkSession, root: str, out_root: str, day: dt.date) -> DataFrame:
@@ -87,11 +105,7 @@ def structure_day_job(spark: SparkSession, root: str, out_root: str, day: dt.dat
     landed_features = on_day(read_table(spark, root, "landed_features"), day)
     quarantine(spark, [("landed_albums", landed_albums), ("landed_features", landed_features)], out_root, day)
     entries, objects = _parsed(landed_albums, landed_features, dated=False)
-    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_outputs(build_outputs(entries, objects), out_root, day)
-    finally:
-        entries.unpersist()
+    write_parsed_outputs(entries, objects, out_root, day)
     counts = S.snapshot_row_counts(spark, out_root).where(F.col("snapshot_date") == F.lit(day))
     names = spark.createDataFrame([(n,) for n in S.OUTPUT_NAMES], "output string")
     return (names.join(counts.drop("snapshot_date"), "output", "left")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefold.functions.columns import utc_date, utc_hhmm
+from tunefold.sources.snapshots import write_partitioned
 
 STORE_SCHEMA = ("object_key string, run_ts timestamp, landed_at timestamp, payload string, "
                 "entity string, run_date date, run_minute string")
@@ -27,8 +28,7 @@ def land(documents: DataFrame, root: str) -> None:
     rows = (documents.dropDuplicates(["object_key"])
             .select("object_key", "run_ts", "landed_at", "payload", "entity",
                     utc_date("run_ts").alias("run_date"), utc_hhmm("run_ts").alias("run_minute")))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("entity", "run_date", "run_minute").parquet(root))
+    write_partitioned(rows, root, ["entity", "run_date", "run_minute"])
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:

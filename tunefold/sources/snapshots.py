@@ -41,11 +41,20 @@ def partition_columns(table: str) -> list[str]:
     return ["snapshot_date", "media_type"] if table in LINK_TABLES else ["snapshot_date"]
 
 
+def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Dynamic-overwrite write partitioned by ``columns``.
+
+    The rebalance hint lets adaptive execution gather each partition value's rows into
+    a few right-sized tasks (splitting large values, merging small ones), so a day is
+    written as a handful of files instead of one file per task and day."""
+    (df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
+
+
 def write_snapshot(df: DataFrame, root: str, table: str) -> None:
     """Write rows carrying ``snapshot_date`` (and ``media_type`` for links), replacing
     only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_columns(table)).parquet(f"{root.rstrip('/')}/{table}"))
+    write_partitioned(df, f"{root.rstrip('/')}/{table}", partition_columns(table))
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:

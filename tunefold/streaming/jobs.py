@@ -150,9 +150,8 @@ def structure_incremental(spark: SparkSession, album_source: str, feature_source
         "object_key", "track_id", "run_ts", "landed_at", "payload", F.lit("audiofeatures").alias("entity"))
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("run_date", utc_date("run_ts")).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("entity", "run_date", "batch").parquet(raw_root))
+        S.write_partitioned(batch.withColumn("run_date", utc_date("run_ts")).withColumn("batch", F.lit(batch_id)),
+                            raw_root, ["entity", "run_date", "batch"])
         days = [r["d"] for r in batch.select(utc_date("run_ts").alias("d")).distinct().collect()]
         if not days:
             return
@@ -160,7 +159,7 @@ def structure_incremental(spark: SparkSession, album_source: str, feature_source
         landed_albums = raw.where(F.col("entity") == "albums")
         landed_features = raw.where(F.col("entity") == "audiofeatures")
         entries, objects = ST._parsed(landed_albums, landed_features, dated=True)
-        ST.write_outputs(ST.build_outputs(entries, objects, by=("snapshot_date",)), snap_root)
+        ST.write_parsed_outputs(entries, objects, snap_root, by=("snapshot_date",))
         ST.quarantine(spark, [("landed_albums", landed_albums.drop("entity")),
                               ("landed_features", landed_features.drop("entity"))], snap_root)
 
