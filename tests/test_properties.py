@@ -127,3 +127,15 @@ def test_k_larger_than_training_set_uses_every_point(spark):
     assert [(r["train_id"], r["rank"]) for r in nn] == [(10, 1), (11, 2)]
     # one vote each: the label of the nearest neighbour wins the tie
     assert KNN.majority_vote(KNN.nearest_neighbours(test, train, 13)).first()["prediction"] == "b"
+
+
+@pytest.mark.parametrize("folder", ["sf0.1"])
+def test_approximate_vote_tracks_the_exact_vote(spark, folder):
+    root = data_dir(folder)
+    approx = {r["id"]: r["prediction"] for r in genres.approx_knn_genres(spark, root).collect()}
+    exact = {r["id"]: (r["label"], r["prediction"]) for r in genres.knn_classify(spark, root).collect()}
+    assert set(approx) == set(exact)
+    agree = sum(approx[i] == exact[i][1] for i in exact) / len(exact)
+    acc_approx = sum(approx[i] == exact[i][0] for i in exact) / len(exact)
+    acc_exact = sum(exact[i][1] == exact[i][0] for i in exact) / len(exact)
+    assert agree >= 0.9 and acc_approx >= acc_exact - 0.05

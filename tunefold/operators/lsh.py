@@ -1,0 +1,67 @@
+"""Approximate nearest neighbours by random-projection hashing (p-stable LSH).
+
+Each of ``tables`` hash tables maps a point to a bucket key: ``hashes`` projections
+``floor((a . x + b) / w)`` with Gaussian ``a`` and uniform ``b``.  A training point is a
+candidate for a test point when they share a bucket in some table.  Candidates are
+ranked exactly inside each bucket with the same bounded blocking as the exact search, so
+a crowded bucket is split across tasks rather than truncated.  Test points that collect
+fewer than ``k`` candidates are searched exactly, so every test point gets ``k``
+neighbours (or all training points).
+
+The projection matrix has a fixed size (tables x hashes x dimensions) and is built from
+a seed on the driver; the bucket width is set from the spread of the projected training
+points, so it adapts to unscaled features.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tunefold.operators import knn as KNN
+
+
+def _projection(features: str, vector: np.ndarray) -> Column:
+    terms = [F.get(F.col(features), i) * F.lit(float(a)) for i, a in enumerate(vector)]
+    total = terms[0]
+    for term in terms[1:]:
+        total = total + term
+    return total
+
+
+def bucketize(points: DataFrame, dims: int, tables: int = 6, hashes: int = 2, seed: int = 7,
+              width_scale: float = 1.0, widths: list[float] | None = None) -> tuple[DataFrame, list[float]]:
+    """Explode points into ``(table, bucket)`` memberships; returns the widths used."""
+    rng = np.random.default_rng(seed)
+    a = rng.standard_normal((tables, hashes, dims))
+    projected = points.select("*", *[_projection("features", a[t, h]).alias(f"_p{t}_{h}")
+                                     for t in range(tables) for h in range(hashes)])
+    if widths is None:
+        spread = projected.agg(*[F.stddev_pop(f"_p{t}_{h}").alias(f"s{t}_{h}")
+                                 for t in range(tables) for h in range(hashes)]).first()
+        widths = [max(float(spread[f"s{t}_0"] or 0.0), 1e-9) * width_scale for t in range(tables)]
+    offsets = rng.uniform(0.0, 1.0, (tables, hashes))
+    memberships = []
+    for t in range(tables):
+        key = F.concat_ws(":", *[F.floor((F.col(f"_p{t}_{h}") + F.lit(offsets[t, h] * widths[t])) / F.lit(widths[t]))
+                                 .cast("string") for h in range(hashes)])
+        memberships.append(F.struct(F.lit(t).alias("table"), key.alias("bucket")))
+    out = projected.select(*points.columns, F.explode(F.array(*memberships)).alias("_m"))
+    return out.select(*points.columns, "_m.table", "_m.bucket"), widths
+
+
+def approximate_neighbours(test: DataFrame, train: DataFrame, k: int, dims: int, tables: int = 6,
+                           hashes: int = 2, seed: int = 7, width_scale: float = 1.0) -> DataFrame:
+    """``(test_id, rank, train_id, distance, label)`` for the k best candidates."""
+    train_b, widths = bucketize(train, dims, tables, hashes, seed, width_scale)
+    test_b, _ = bucketize(test, dims, tables, hashes, seed, width_scale, widths)
+    cands = (KNN.candidate_neighbours(test_b, train_b, k, ("table", "bucket"))
+             .dropDuplicates(["test_id", "train_id"]))
+    found = KNN.rank_neighbours(cands, k)
+    short = (test.select(F.col("id").alias("test_id"))
+             .join(found.groupBy("test_id").agg(F.count(F.lit(1)).alias("n")), "test_id", "left")
+             .where(F.coalesce("n", F.lit(0)) < F.lit(k)).select("test_id"))
+    needs_exact = test.join(short.withColumnRenamed("test_id", "id"), "id", "left_semi")
+    exact = KNN.nearest_neighbours(needs_exact, train, k)
+    return found.join(short, "test_id", "left_anti").unionByName(exact)
