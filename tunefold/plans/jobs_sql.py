@@ -75,6 +75,14 @@ STRUCTURE_DAY_SQL = (f"{_PER_DAY}, day AS (SELECT max({utc_day('run_ts')}) AS d
 
 _FEATURE_UPSERT = NORMALIZED_AUDIO_FEATURES_SQL
 
+SCAN_ALBUM_DAY_SQL = (
+    f"WITH day AS (SELECT max({utc_day('run_ts')}) AS d FROM landed_albums), "
+    "docs AS (SELECT DISTINCT object_key, run_ts, payload FROM landed_albums "
+    f"WHERE {utc_day('run_ts')} = (SELECT d FROM day) AND json_valid(payload) AND json_type(payload, '$.albums') = 'ARRAY') "
+    "SELECT object_key, run_ts, json_array_length(payload, '$.albums')::INTEGER AS album_slots, "
+    "(SELECT count(*) FROM unnest(json_extract(payload, '$.albums[*]')) t(a) WHERE json_type(a) = 'NULL')::INTEGER AS null_albums "
+    "FROM docs")
+
 EXPAND_CATALOG_SQL = (
     "WITH disc AS (SELECT DISTINCT object_key, entity, request_key, payload FROM landed_discovery WHERE json_valid(payload)), "
     "hop0 AS (SELECT * FROM disc WHERE entity = 'categories'), "
@@ -119,4 +127,5 @@ SQL = {
     "structure_incremental": STRUCTURE_INCREMENTAL_SQL,
     "structure_day": STRUCTURE_DAY_SQL,
     "expand_catalog": EXPAND_CATALOG_SQL,
+    "scan_album_day": SCAN_ALBUM_DAY_SQL,
 }

@@ -161,3 +161,17 @@ def popularity_movers(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
         F.col("last.popularity").alias("last_popularity"),
         (F.col("last.popularity") - F.col("first.popularity")).alias("change"))
     return movers.orderBy(F.col("change").desc(), F.col("media_id").asc()).limit(n)
+
+
+def scan_album_day_job(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    """One UTC run day of album documents, parsed with the declared schema: one row per
+    valid document with its album slots and null slots.  The day's bounds reach the
+    Parquet scan as a range on ``run_ts``; copies of a key are removed on these rows."""
+    docs = D.album_documents(on_day(read_table(spark, root, "landed_albums"), day), ())
+    return (docs.select("object_key", "run_ts", F.size("albums").cast("int").alias("album_slots"),
+                        F.size(F.filter("albums", lambda a: a.isNull())).cast("int").alias("null_albums"))
+            .dropDuplicates(["object_key"]))
+
+
+def scan_album_day(spark: SparkSession, root: str) -> DataFrame:
+    return scan_album_day_job(spark, root, newest_run_day(spark, root))
