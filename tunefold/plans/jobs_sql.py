@@ -40,7 +40,7 @@ LAND_RAW_DOCUMENTS_SQL = (
     f"WITH {LANDED_DOCUMENTS} SELECT DISTINCT object_key, entity, {utc_day('run_ts')} AS run_date, "
     "strftime(timezone('UTC', run_ts), '%H%M') AS run_minute, length(payload)::BIGINT AS payload_chars FROM docs")
 STREAM_FETCH_ERROR_COUNTS_SQL = (
-    "SELECT entity, date_trunc('hour', timezone('UTC', requested_at)) AS window_start, count(*) AS requests, "
+    "SELECT entity, timezone('UTC', date_trunc('hour', timezone('UTC', requested_at))) AS window_start, count(*) AS requests, "
     "count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failures, "
     "count(*) FILTER (WHERE status IS NULL OR status <> 200) / count(*) AS failure_share FROM fetch_log GROUP BY ALL")
 
