@@ -110,3 +110,30 @@ def enrich_keys(keys: DataFrame, key: str, holdings: DataFrame) -> DataFrame:
             .select(key, "object_key",
                     F.when(F.col("object_key").isNull(), F.lit("not found")).alias("error")))
 
+
+
+LOOKUP_SCHEMA = "entity string, keys array<string>, payload string, error string"
+
+
+def enrich_with_function(requests: DataFrame, lookup, parallelism: int) -> DataFrame:
+    """Run a caller's lookup function over request batches ``(entity, keys)``.
+
+    ``lookup(entity, keys) -> str`` returns the response text; an exception becomes that
+    request's ``error`` and never stops the other requests.  ``parallelism`` caps how many
+    tasks call the function at once (a rate limit on the remote side).  Spark may re-run a
+    task, so results should be landed and read back before the next hop is derived."""
+    def call(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            payloads, errors = [], []
+            for entity, keys in zip(pdf["entity"], pdf["keys"]):
+                try:
+                    payloads.append(lookup(entity, list(keys)))
+                    errors.append(None)
+                except Exception as exc:
+                    payloads.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield pd.DataFrame({"entity": pdf["entity"], "keys": pdf["keys"], "payload": payloads, "error": errors})
+
+    return requests.select("entity", "keys").repartition(parallelism).mapInPandas(call, LOOKUP_SCHEMA)

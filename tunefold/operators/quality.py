@@ -83,3 +83,11 @@ def artist_profiles(artist_docs: DataFrame) -> DataFrame:
     best = rows.groupBy("artist_id").agg(F.max(F.struct(*order)).alias("_n"))
     return best.select("artist_id", "_n.name", "_n.popularity", "_n.followers", "_n.genre_count")
 
+
+
+def write_dead_letters(dead: DataFrame, path: str) -> None:
+    """Append dead letters to a table partitioned by UTC run day.  Writing the same run
+    again replaces that run's day instead of adding its rows a second time."""
+    from tunefold.sources.snapshots import write_partitioned
+
+    write_partitioned(dead.withColumn("run_date", utc_date("run_ts")), path, ["run_date"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunefold.operators import quality as Q
+from tunefold.session import work_folder
 from tunefold.sources import documents as D
 from tunefold.sources.tables import landed_documents, read_table
 
@@ -25,8 +26,16 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_landings(landed_documents(spark, root).drop("payload"))
 
 
+def failed_requests_job(spark: SparkSession, root: str, dead_letters: str) -> DataFrame:
+    """Append the failed requests to the dead-letter table at ``dead_letters`` (by run
+    day) and return them as stored."""
+    Q.write_dead_letters(Q.failed_requests(read_table(spark, root, "fetch_log")), dead_letters)
+    return (spark.read.parquet(dead_letters)
+            .select("request_id", "entity", "request_key", "page_offset", "run_ts", "status", "error"))
+
+
 def failed_requests(spark: SparkSession, root: str) -> DataFrame:
-    return Q.failed_requests(read_table(spark, root, "fetch_log"))
+    return failed_requests_job(spark, root, work_folder(spark, "failed-requests"))
 
 
 def fetch_error_summary(spark: SparkSession, root: str) -> DataFrame:

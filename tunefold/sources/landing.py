@@ -34,3 +34,9 @@ def land(documents: DataFrame, root: str) -> None:
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """The landing store with typed partition columns (``run_minute`` stays text)."""
     return spark.read.schema(STORE_SCHEMA).parquet(root)
+
+
+def read_day(spark: SparkSession, root: str, entity: str, day) -> DataFrame:
+    """One entity's documents of one UTC run day.  Both values are partition columns, so
+    only that day's folders are listed and read."""
+    return read_store(spark, root).where((F.col("entity") == entity) & (F.col("run_date") == F.lit(day)))
