@@ -74,10 +74,9 @@ def fit(train: DataFrame, seed: int = SEED) -> PipelineModel:
 def forest_summary(model: PipelineModel, train_rows: DataFrame) -> DataFrame:
     """``(num_trees, num_features, max_depth, train_rows)`` of a fitted pipeline."""
     forest = model.stages[-1]
-    spark = train_rows.sparkSession
-    shape = spark.createDataFrame([(forest.getNumTrees, forest.numFeatures, forest.getOrDefault("maxDepth"))],
-                                  "num_trees int, num_features int, max_depth int")
-    return shape.crossJoin(train_rows.agg(F.count(F.lit(1)).alias("train_rows")))
+    return train_rows.sparkSession.createDataFrame(
+        [(forest.getNumTrees, forest.numFeatures, forest.getOrDefault("maxDepth"), train_rows.count())],
+        "num_trees int, num_features int, max_depth int, train_rows bigint")
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -100,8 +100,7 @@ def train_duration_model_job(spark: SparkSession, root: str, out: str, stamp: st
     model, train, test = _fitted(spark, root)
     model.write().overwrite().save(f"{out.rstrip('/')}/duration_model_{stamp}")
     metrics = REG.rmse(REG.predict(model, test))
-    return (train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(metrics)
-            .select("train_rows", "test_rows", "label_stddev", "rmse"))
+    return metrics.select(F.lit(train.count()).cast("bigint").alias("train_rows"), "test_rows", "label_stddev", "rmse")
 
 
 def train_duration_model(spark: SparkSession, root: str) -> DataFrame:
