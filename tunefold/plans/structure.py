@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -60,12 +61,20 @@ def _parsed(landed_albums: DataFrame, landed_features: DataFrame, dated: bool):
     return entries, objects
 
 
-def write_outputs(outputs: dict[str, DataFrame], out_root: str, day: dt.date | None = None) -> None:
-    for name, df in outputs.items():
+def write_outputs(outputs: dict[str, DataFrame], out_root: str, day: dt.date | None = None,
+                  concurrent: int = 4) -> None:
+    """Write every output as a snapshot.  The writes are independent Spark jobs, so up to
+    ``concurrent`` of them are submitted at once and share the cluster's cores; a
+    failure in any write is raised."""
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         if day is not None:
             df = df.withColumn("snapshot_date", F.lit(day))
         S.write_snapshot(df, out_root, name)
 
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        list(pool.map(write, outputs.items()))
+
 
 def write_parsed_outputs(entries: DataFrame, objects: DataFrame, out_root: str, day: dt.date | None = None,
                          by: tuple[str, ...] = (), only: tuple[str, ...] | None = None) -> None:
