@@ -60,7 +60,7 @@ def test_saved_duration_model_reproduces_predictions(spark, tmp_path):
     info = duration.export_duration_model_job(spark, root, str(tmp_path), "202605312000").first()
     assert info["model_path"].endswith("202605312000") and (info["num_trees"], info["num_features"]) == (20, 6)
     model = PipelineModel.load(info["model_path"])
-    rows = duration._rows(spark, root).where(F.col("split") == "test")
+    rows = duration.regression_rows(spark, root).where(F.col("split") == "test")
     reloaded = {(r["id"], r["label"], r["prediction"]) for r in model.transform(rows).select("id", "label", "prediction").collect()}
     fresh = {(r["id"], r["label"], r["prediction"]) for r in duration.predict_duration(spark, root).collect()}
     assert reloaded == fresh
@@ -68,8 +68,8 @@ def test_saved_duration_model_reproduces_predictions(spark, tmp_path):
 
 def test_equal_features_get_equal_predictions(spark):
     root = data_dir("sf0.01")
-    rows = duration._rows(spark, root).where(F.col("split") == "test")
-    model = duration._fitted(spark, root)[0]
+    rows = duration.regression_rows(spark, root).where(F.col("split") == "test")
+    model = duration.fitted_model(spark, root)[0]
     scored = model.transform(rows).groupBy("acousticness", "danceability", "energy", "instrumentalness",
                                            "liveness", "loudness").agg(F.countDistinct("prediction").alias("n"))
     assert scored.where(F.col("n") > 1).count() == 0
@@ -114,7 +114,7 @@ def test_approx_hot_albums_thresholds(spark, folder):
 
 def test_blocked_search_equals_single_block(spark):
     root = data_dir("odd")
-    test, train = genres._split(spark, root)
+    test, train = genres.split_profiles(spark, root)
     one = {tuple(r) for r in KNN.nearest_neighbours(test, train, 13, 1, 1).collect()}
     many = {tuple(r) for r in KNN.nearest_neighbours(test, train, 13, 3, 5).collect()}
     assert one == many and len(one) > 0

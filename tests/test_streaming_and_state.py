@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tests.fixtures import FEATURE_SCHEMA, LANDED_SCHEMA, album, album_doc, ts
 from tunefold.operators import normalize as N

@@ -10,8 +10,6 @@ task.  Link tables are whole-row distinct, also with map-side combining.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -8,7 +8,6 @@ never converts track lists, which hold most of each document.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunefold.operators import normalize as N
 from tunefold.operators import reports as R

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefold.functions.columns import utc_date
 from tunefold.functions.schemas import FEATURE_NAMES
 from tunefold.operators import regression as REG
 from tunefold.operators.splits import split_sizes as _split_sizes
@@ -29,40 +28,42 @@ def scan_feature_lines(spark: SparkSession, root: str) -> DataFrame:
     return REG.feature_lines(_objects(spark, root))
 
 
-def _rows(spark: SparkSession, root: str) -> DataFrame:
+def regression_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Complete regression rows of every feature object (repeats kept) with their split."""
     return REG.complete_rows(REG.feature_lines(_objects(spark, root)))
 
 
 def assemble_duration_features(spark: SparkSession, root: str) -> DataFrame:
-    return REG.assembled(_rows(spark, root))
+    return REG.assembled(regression_rows(spark, root))
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
-    return _rows(spark, root).select("id", "bucket", "split").distinct()
+    return regression_rows(spark, root).select("id", "bucket", "split").distinct()
 
 
 def split_sizes(spark: SparkSession, root: str) -> DataFrame:
-    return _split_sizes(_rows(spark, root))
+    return _split_sizes(regression_rows(spark, root))
 
 
 def index_categoricals(spark: SparkSession, root: str) -> DataFrame:
-    return REG.categorical_features(_rows(spark, root).where(F.col("split") == "train"))
+    return REG.categorical_features(regression_rows(spark, root).where(F.col("split") == "train"))
 
 
-def _fitted(spark: SparkSession, root: str):
-    rows = _rows(spark, root)
+def fitted_model(spark: SparkSession, root: str):
+    """``(model, train rows, test rows)``: the pipeline fitted on the training side."""
+    rows = regression_rows(spark, root)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     return REG.fit(train), train, test
 
 
 def fit_duration_forest(spark: SparkSession, root: str) -> DataFrame:
-    model, train, _ = _fitted(spark, root)
+    model, train, _ = fitted_model(spark, root)
     return REG.forest_summary(model, train)
 
 
 def predict_duration(spark: SparkSession, root: str) -> DataFrame:
-    model, _, test = _fitted(spark, root)
+    model, _, test = fitted_model(spark, root)
     return REG.predict(model, test)
 
 
@@ -80,7 +81,7 @@ def newest_run_stamp(spark: SparkSession, root: str) -> str:
 def export_duration_model_job(spark: SparkSession, root: str, out: str, stamp: str) -> DataFrame:
     """Fit the model, save the whole fitted pipeline (indexer and forest) to
     ``<out>/duration_model_<stamp>`` and report ``(model_path, num_trees, num_features)``."""
-    model, _, _ = _fitted(spark, root)
+    model, _, _ = fitted_model(spark, root)
     path = f"{out.rstrip('/')}/duration_model_{stamp}"
     model.write().overwrite().save(path)
     forest = model.stages[-1]
@@ -97,7 +98,7 @@ def train_duration_model_job(spark: SparkSession, root: str, out: str, stamp: st
     """The regression job: split by id, fit on training rows, score held-out rows,
     save the fitted pipeline under a stamped folder, and report
     ``(train_rows, test_rows, label_stddev, rmse)``."""
-    model, train, test = _fitted(spark, root)
+    model, train, test = fitted_model(spark, root)
     model.write().overwrite().save(f"{out.rstrip('/')}/duration_model_{stamp}")
     metrics = REG.rmse(REG.predict(model, test))
     return metrics.select(F.lit(train.count()).cast("bigint").alias("train_rows"), "test_rows", "label_stddev", "rmse")

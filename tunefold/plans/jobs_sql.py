@@ -4,9 +4,8 @@ behind (or returns) once all input has been processed."""
 
 from __future__ import annotations
 
-from tunefold.plans.catalog_sql import (ALBUM_ARTIST_LINKS, ALBUM_COLUMNS, ALBUM_MARKET_LINKS, NORMALIZED_ALBUMS,
-                                        NORMALIZED_ARTISTS, TOP_ALBUMS_SQL, TOP_MARKETS_SQL, TRACK_COLUMNS)
-from tunefold.plans.catalog_sql import NORMALIZED_AUDIO_FEATURES_SQL
+from tunefold.plans.catalog_sql import (ALBUM_COLUMNS, NORMALIZED_ALBUMS, NORMALIZED_AUDIO_FEATURES_SQL, TOP_ALBUMS_SQL,
+                                        TOP_MARKETS_SQL)
 from tunefold.plans.landed_sql import ALBUM_ENTRIES_CTE, FEATURE_NAMES, FEATURE_OBJECTS_CTE, newest, utc_day
 from tunefold.plans.quality_sql import LANDED_DOCUMENTS, QUARANTINE_MALFORMED_DOCUMENTS_SQL
 

@@ -39,7 +39,7 @@ def write_all_snapshots(spark: SparkSession, root: str, snapshots: str,
                         tables: tuple[str, ...] | None = None) -> None:
     """Structure every run day of the landed tables into ``snapshots`` (all outputs, or
     the ``tables`` named)."""
-    entries, objects = ST._parsed(read_table(spark, root, "landed_albums"),
+    entries, objects = ST.parse_landed(read_table(spark, root, "landed_albums"),
                                   read_table(spark, root, "landed_features"), dated=True)
     ST.write_parsed_outputs(entries, objects, snapshots, by=("snapshot_date",), only=tables)
 

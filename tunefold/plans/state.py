@@ -23,13 +23,13 @@ FEATURE_STATE = ("media_id string, run_ts timestamp, "
                  + ", ".join(f"{n} {t}" for n, t in FEATURE_MEASURES) + ", last_seen date")
 
 
-def _reduce_albums(rows: DataFrame) -> DataFrame:
+def reduce_album_rows(rows: DataFrame) -> DataFrame:
     best = rows.groupBy("media_id").agg(newest(("run_ts",) + N.ALBUM_COLUMNS).alias("_n"),
                                         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     return best.select("media_id", "_n.run_ts", *[f"_n.{c}" for c in N.ALBUM_COLUMNS], "first_seen", "last_seen")
 
 
-def _reduce_features(rows: DataFrame) -> DataFrame:
+def reduce_feature_rows(rows: DataFrame) -> DataFrame:
     best = rows.groupBy("media_id").agg(newest(("run_ts",) + FEATURE_NAMES).alias("_n"),
                                         F.max("last_seen").alias("last_seen"))
     return best.select("media_id", "_n.run_ts", *[f"_n.{c}" for c in FEATURE_NAMES], "last_seen")
@@ -53,12 +53,12 @@ def feature_updates(landed_features: DataFrame) -> DataFrame:
 
 def merge_album_day(spark: SparkSession, state_path: str, updates: DataFrame, day: dt.date) -> None:
     """Upsert one UTC run day's album fetches into the album state table."""
-    upsert(spark, state_path, ALBUM_STATE, updates.where(F.col("day") == F.lit(day)), "media_id", _reduce_albums)
+    upsert(spark, state_path, ALBUM_STATE, updates.where(F.col("day") == F.lit(day)), "media_id", reduce_album_rows)
 
 
 def merge_feature_day(spark: SparkSession, state_path: str, updates: DataFrame, day: dt.date) -> None:
     """Upsert one UTC run day's feature objects into the audio-feature state table."""
-    upsert(spark, state_path, FEATURE_STATE, updates.where(F.col("day") == F.lit(day)), "media_id", _reduce_features)
+    upsert(spark, state_path, FEATURE_STATE, updates.where(F.col("day") == F.lit(day)), "media_id", reduce_feature_rows)
 
 
 def _merge_days(updates: DataFrame, merge_one) -> None:

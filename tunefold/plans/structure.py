@@ -52,7 +52,9 @@ def build_outputs(entries: DataFrame, objects: DataFrame, by: tuple[str, ...] =
     return {k: v for k, v in outputs.items() if only is None or k in only}
 
 
-def _parsed(landed_albums: DataFrame, landed_features: DataFrame, dated: bool):
+def parse_landed(landed_albums: DataFrame, landed_features: DataFrame, dated: bool):
+    """Usable album entries (all fields, with tracks) and feature objects of landed rows;
+    with ``dated`` both carry their UTC run day as ``snapshot_date``."""
     entries = D.album_entries(D.album_documents(landed_albums, ALL_ALBUM_FIELDS, ALL_TRACK_FIELDS))
     objects = D.feature_objects(landed_features)
     if dated:
@@ -113,7 +115,7 @@ def structure_day_job(spark: SparkSession, root: str, out_root: str, day: dt.dat
     landed_albums = on_day(read_table(spark, root, "landed_albums"), day)
     landed_features = on_day(read_table(spark, root, "landed_features"), day)
     quarantine(spark, [("landed_albums", landed_albums), ("landed_features", landed_features)], out_root, day)
-    entries, objects = _parsed(landed_albums, landed_features, dated=False)
+    entries, objects = parse_landed(landed_albums, landed_features, dated=False)
     write_parsed_outputs(entries, objects, out_root, day)
     counts = S.snapshot_row_counts(spark, out_root).where(F.col("snapshot_date") == F.lit(day))
     names = spark.createDataFrame([(n,) for n in S.OUTPUT_NAMES], "output string")

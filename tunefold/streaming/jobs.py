@@ -10,13 +10,12 @@ determines), so a batch that is re-run after a failure changes nothing.  ``trigg
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefold.functions.columns import non_empty, utc_date, utc_hour_start
+from tunefold.functions.columns import utc_date, utc_hour_start
 from tunefold.operators import quality as Q
 from tunefold.operators import reports as R
 from tunefold.plans import state as STT
@@ -117,7 +116,7 @@ def stream_feature_upsert(spark: SparkSession, source: str, state_path: str, che
     landed = read_stream(spark, source, max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, state_path, STT.FEATURE_STATE, STT.feature_updates(batch), "media_id", STT._reduce_features)
+        upsert(spark, state_path, STT.FEATURE_STATE, STT.feature_updates(batch), "media_id", STT.reduce_feature_rows)
 
     _run(landed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger)
     return read_state(spark, state_path, STT.FEATURE_STATE).drop("run_ts", "last_seen")
@@ -158,7 +157,7 @@ def structure_incremental(spark: SparkSession, album_source: str, feature_source
         raw = spark.read.schema(RAW_SCHEMA).parquet(raw_root).where(F.col("run_date").isin(days))
         landed_albums = raw.where(F.col("entity") == "albums")
         landed_features = raw.where(F.col("entity") == "audiofeatures")
-        entries, objects = ST._parsed(landed_albums, landed_features, dated=True)
+        entries, objects = ST.parse_landed(landed_albums, landed_features, dated=True)
         ST.write_parsed_outputs(entries, objects, snap_root, by=("snapshot_date",))
         ST.quarantine(spark, [("landed_albums", landed_albums.drop("entity")),
                               ("landed_features", landed_features.drop("entity"))], snap_root)
