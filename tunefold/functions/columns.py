@@ -29,6 +29,12 @@ def utc_hhmm(ts: Column | str) -> Column:
                            ((second_of_day % 3600) / 60).cast("int"))
 
 
+def utc_stamp(ts: Column | str) -> Column:
+    """UTC ``yyyyMMddHHmm`` text of a timestamp, independent of the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.concat(F.date_format(utc_date(ts), "yyyyMMdd"), utc_hhmm(ts))
+
+
 def utc_hour_start(ts: Column | str) -> Column:
     """Start of the UTC clock hour holding a timestamp."""
     ts = F.col(ts) if isinstance(ts, str) else ts

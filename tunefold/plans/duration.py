@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunefold.functions.columns import utc_stamp
 from tunefold.functions.schemas import FEATURE_NAMES
 from tunefold.operators import regression as REG
 from tunefold.operators.splits import split_sizes as _split_sizes
@@ -73,8 +74,7 @@ def duration_rmse(spark: SparkSession, root: str) -> DataFrame:
 
 def newest_run_stamp(spark: SparkSession, root: str) -> str:
     """``yyyyMMddHHmm`` of the newest feature run, the default model stamp."""
-    row = read_table(spark, root, "landed_features").agg(
-        F.date_format(F.max("run_ts"), "yyyyMMddHHmm").alias("s")).first()
+    row = read_table(spark, root, "landed_features").agg(utc_stamp(F.max("run_ts")).alias("s")).first()
     return row["s"] or "000000000000"
 
 

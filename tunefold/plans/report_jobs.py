@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunefold.functions.columns import utc_stamp
 from tunefold.plans import structure as ST
 from tunefold.session import work_folder
 from tunefold.sources import snapshots as S
@@ -53,7 +54,7 @@ def write_report_csv(df: DataFrame, out: str, name: str, stamp: str) -> str:
 
 def report_stamp(spark: SparkSession, root: str) -> str:
     """``yyyyMMddHHmm`` of the newest album run: reports are named for their data."""
-    row = read_table(spark, root, "landed_albums").agg(F.date_format(F.max("run_ts"), "yyyyMMddHHmm").alias("s")).first()
+    row = read_table(spark, root, "landed_albums").agg(utc_stamp(F.max("run_ts")).alias("s")).first()
     return row["s"] or "000000000000"
 
 
