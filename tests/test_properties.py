@@ -139,3 +139,18 @@ def test_approximate_vote_tracks_the_exact_vote(spark, folder):
     acc_approx = sum(approx[i] == exact[i][0] for i in exact) / len(exact)
     acc_exact = sum(exact[i][1] == exact[i][0] for i in exact) / len(exact)
     assert agree >= 0.9 and acc_approx >= acc_exact - 0.05
+
+
+@pytest.mark.parametrize("name", ["top_markets", "normalize_albums", "normalize_album_images", "playlist_album_ids"])
+def test_results_do_not_depend_on_shuffle_partitions(spark, name):
+    root = data_dir("odd")
+    query = {"top_markets": catalog.top_markets, "normalize_albums": catalog.normalize_albums,
+             "normalize_album_images": catalog.normalize_album_images,
+             "playlist_album_ids": discovery.playlist_album_ids}[name]
+    first = sorted(tuple(r) for r in query(spark, root).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        again = sorted(tuple(r) for r in query(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert first == again

@@ -91,3 +91,24 @@ def write_dead_letters(dead: DataFrame, path: str) -> None:
     from tunefold.sources.snapshots import write_partitioned
 
     write_partitioned(dead.withColumn("run_date", utc_date("run_ts")), path, ["run_date"])
+
+
+def daily_collection_volume(documents: DataFrame) -> DataFrame:
+    """Per entity and UTC run day: landed rows, distinct object keys, rows that repeat a
+    key, and distinct keys whose payload is not JSON."""
+    rows = documents.select("entity", "object_key", utc_date("run_ts").alias("run_date"),
+                            (~is_json("payload")).alias("malformed"))
+    return (rows.groupBy("entity", "run_date")
+            .agg(F.count(F.lit(1)).alias("documents"), F.countDistinct("object_key").alias("distinct_keys"),
+                 F.countDistinct(F.when(F.col("malformed"), F.col("object_key"))).alias("malformed"))
+            .select("entity", "run_date", "documents", "distinct_keys",
+                    (F.col("documents") - F.col("distinct_keys")).alias("repeated"), "malformed"))
+
+
+def genre_artist_counts(artist_docs: DataFrame) -> DataFrame:
+    """Distinct artists listing each genre in any landed artist document."""
+    artists = (artist_docs.select(F.explode("artists").alias("a"))
+               .where(F.col("a").isNotNull() & non_empty(F.col("a.id"))))
+    pairs = (artists.select(F.col("a.id").alias("artist_id"), F.explode("a.genres").alias("genre"))
+             .where(F.col("genre").isNotNull()).distinct())
+    return pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("artists"))

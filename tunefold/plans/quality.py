@@ -44,3 +44,13 @@ def fetch_error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_profiles(spark: SparkSession, root: str) -> DataFrame:
     return Q.artist_profiles(D.artist_documents(read_table(spark, root, "landed_artists")))
+
+
+def daily_collection_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Collector health per entity and run day: rows, keys, repeats, malformed."""
+    return Q.daily_collection_volume(landed_documents(spark, root))
+
+
+def genre_artist_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct artists per genre, from the landed artist documents."""
+    return Q.genre_artist_counts(D.artist_documents(read_table(spark, root, "landed_artists")))

@@ -48,6 +48,18 @@ ARTIST_PROFILES_SQL = (
     "SELECT artist_id, name, popularity, followers, genre_count FROM (SELECT *, row_number() OVER (PARTITION BY artist_id "
     "ORDER BY run_ts DESC, name DESC NULLS LAST, popularity DESC NULLS LAST, followers DESC NULLS LAST, genre_count DESC) AS rn FROM r) WHERE rn = 1")
 
+DAILY_COLLECTION_VOLUME_SQL = (
+    f"WITH {LANDED_DOCUMENTS} SELECT entity, {utc_day('run_ts')} AS run_date, count(*) AS documents, "
+    "count(DISTINCT object_key) AS distinct_keys, count(*) - count(DISTINCT object_key) AS repeated, "
+    "count(DISTINCT object_key) FILTER (WHERE NOT json_valid(payload)) AS malformed FROM docs GROUP BY ALL")
+GENRE_ARTIST_COUNTS_SQL = (
+    "WITH d AS (SELECT DISTINCT object_key, payload FROM landed_artists "
+    "WHERE json_valid(payload) AND json_type(payload, '$.artists') = 'ARRAY'), "
+    "a AS (SELECT unnest(json_extract(payload, '$.artists[*]')) AS a FROM d), "
+    "g AS (SELECT DISTINCT a->>'$.id' AS artist_id, genre FROM a, unnest(json_extract_string(a, '$.genres[*]')) t(genre) "
+    "WHERE json_type(a) = 'OBJECT' AND a->>'$.id' <> '' AND json_type(a, '$.genres') = 'ARRAY' AND genre IS NOT NULL) "
+    "SELECT genre, count(*) AS artists FROM g GROUP BY genre")
+
 SQL = {
     "validate_album_documents": VALIDATE_ALBUM_DOCUMENTS_SQL,
     "quarantine_malformed_documents": QUARANTINE_MALFORMED_DOCUMENTS_SQL,
@@ -56,4 +68,6 @@ SQL = {
     "failed_requests": FAILED_REQUESTS_SQL,
     "fetch_error_summary": FETCH_ERROR_SUMMARY_SQL,
     "artist_profiles": ARTIST_PROFILES_SQL,
+    "daily_collection_volume": DAILY_COLLECTION_VOLUME_SQL,
+    "genre_artist_counts": GENRE_ARTIST_COUNTS_SQL,
 }
