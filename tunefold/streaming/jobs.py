@@ -27,6 +27,19 @@ from tunefold.sources.tables import TABLE_ENTITY
 from tunefold.streaming.sources import read_stream
 
 
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) rather than on the
+    executors' heap, unless the session already names a store.  Deduplication state grows
+    with the catalog; a query restarted from a checkpoint keeps the store it began with."""
+    if spark.conf.get(_STATE_STORE_KEY, _DEFAULT_STORE) == _DEFAULT_STORE:
+        spark.conf.set(_STATE_STORE_KEY, _ROCKSDB_STORE)
+
+
 def _run(writer, trigger: dict | None):
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
     query.awaitTermination()
@@ -53,6 +66,7 @@ def stream_dead_letters(spark: SparkSession, sources: dict[str, str], out: str,
     A key is quarantined once: streaming deduplication keeps the keys already written in
     its state, so repeated landings and restarts add no second row.  The state holds
     only malformed keys, which are a small share of all documents."""
+    use_rocksdb_state(spark)
     docs = reduce(DataFrame.unionByName, [_landed_stream(spark, t, p, max_files) for t, p in sources.items()])
     dead = (docs.where(~D.is_json("payload"))
             .select("object_key", "entity", "run_ts", "landed_at",
@@ -69,6 +83,7 @@ def stream_fetch_error_counts(spark: SparkSession, source: str, out: str, checkp
                               max_files: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Requests and failures per entity and UTC clock hour of request time, kept current
     as the request log grows.  Each batch publishes the whole (small) window table."""
+    use_rocksdb_state(spark)
     log = read_stream(spark, source, max_files)
     counts = (log.groupBy("entity", utc_hour_start("requested_at").alias("window_start"))
               .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(Q.failed(), 1)).alias("failures")))
@@ -91,6 +106,7 @@ def stream_top_markets(spark: SparkSession, source: str, out: str, checkpoint: s
     Album-market links are deduplicated in streaming state, so an album counts once per
     market however often or late it lands, and then counted per market; the (small)
     per-market counts are ranked on every batch."""
+    use_rocksdb_state(spark)
     landed = read_stream(spark, source, max_files)
     entries = D.album_entries(D.album_documents(landed, ("available_markets",)))
     links = (entries.select(F.col("album.id").alias("media_id"), F.explode("album.available_markets").alias("market"))
