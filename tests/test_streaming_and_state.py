@@ -4,6 +4,7 @@ the batch queries over the same rows."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 
 from tests.fixtures import FEATURE_SCHEMA, LANDED_SCHEMA, album, album_doc, ts
@@ -107,3 +108,16 @@ def test_album_upserts_are_idempotent_and_order_free(spark, tmp_path):
     assert state_after(days[::-1] + days[:1], str(tmp_path / "b")) == forward
     a1 = [r for r in forward if r[0] == "A1"][0]
     assert a1[4] == 20 and a1[-2:] == (days[0], days[-1])
+
+
+def test_daily_job_reads_the_same_from_the_landing_store(spark, tmp_path):
+    from tunefold.sources.landing import land
+    from tunefold.sources.tables import landed_documents
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    store = str(tmp_path / "store")
+    land(landed_documents(spark, root), store)
+    day = ST.newest_run_day(spark, root)
+    from_tables = sorted(tuple(r) for r in ST.structure_day_job(spark, root, str(tmp_path / "a"), day).collect())
+    from_store = sorted(tuple(r) for r in ST.structure_store_day_job(spark, store, str(tmp_path / "b"), day).collect())
+    assert from_tables == from_store and sum(n for _, n in from_tables) > 0

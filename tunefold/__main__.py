@@ -19,6 +19,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding the landed tables")
     parser.add_argument("--out", help="output folder of the job")
     parser.add_argument("--day", type=dt.date.fromisoformat, help="UTC run day (structure-day)")
+    parser.add_argument("--store", help="landing store to read the day from (structure-day), instead of --tables")
     parser.add_argument("--stamp", help="yyyyMMddHHmm stamp for reports and models")
     parser.add_argument("--query", default="top_markets", help="catalog query to print (show)")
     parser.add_argument("--master", default=None, help="Spark master; default: from the environment")
@@ -39,7 +40,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.job != "show" and not out:
         parser.error("--out is required for this job")
     stamp = args.stamp or report_jobs.report_stamp(spark, root)
-    if args.job == "structure-day":
+    if args.job == "structure-day" and args.store:
+        if not args.day:
+            parser.error("--day is required with --store")
+        result = structure.structure_store_day_job(spark, args.store, out, args.day)
+    elif args.job == "structure-day":
         result = structure.structure_day_job(spark, root, out, args.day or structure.newest_run_day(spark, root))
     elif args.job == "structure-incremental":
         result = streaming.structure_incremental(spark, table_glob(root, "landed_albums"),

@@ -16,6 +16,7 @@ from tunefold.operators import reports as R
 from tunefold.plans.catalog import ALL_ALBUM_FIELDS, ALL_TRACK_FIELDS
 from tunefold.session import work_folder
 from tunefold.sources import documents as D
+from tunefold.sources import landing
 from tunefold.sources import snapshots as S
 from tunefold.sources.tables import read_table, with_entity
 
@@ -105,15 +106,14 @@ def quarantine(spark: SparkSession, landed: list[tuple[str, DataFrame]], out_roo
     S.write_partitioned(dead, f"{out_root.rstrip('/')}/dead_letters", ["snapshot_date"])
 
 
-def structure_day_job(spark: SparkSession, root: str, out_root: str, day: dt.date) -> DataFrame:
-    """The daily job: one UTC day of album and feature documents (by run time) into the
-    eleven outputs, written as that day's snapshot; returns ``(output, row_count)``.
-
-    Documents are parsed once and kept (memory, then disk) while the eleven outputs are
-    derived from them; rerunning a day rewrites the same partitions with the same rows.
-    """
-    landed_albums = on_day(read_table(spark, root, "landed_albums"), day)
-    landed_features = on_day(read_table(spark, root, "landed_features"), day)
+def structure_documents(spark: SparkSession, landed_albums: DataFrame, landed_features: DataFrame,
+                        out_root: str, day: dt.date) -> DataFrame:
+    """The daily job's core: one day's album and feature rows into the eleven outputs,
+    written as that day's snapshot; returns ``(output, row_count)``.
+
+    Unparseable documents go to ``dead_letters``; the documents are parsed once and the
+    outputs derived from the parsed rows; rerunning a day rewrites the same partitions
+    with the same rows."""
     quarantine(spark, [("landed_albums", landed_albums), ("landed_features", landed_features)], out_root, day)
     entries, objects = parse_landed(landed_albums, landed_features, dated=False)
     write_parsed_outputs(entries, objects, out_root, day)
@@ -123,6 +123,25 @@ def structure_day_job(spark: SparkSession, root: str, out_root: str, day: dt.dat
             .select("output", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
 
+def structure_day_job(spark: SparkSession, root: str, out_root: str, day: dt.date) -> DataFrame:
+    """The daily job over a folder of landed tables: the day's rows (by run time) are
+    selected with a range on ``run_ts`` that reaches the Parquet scan."""
+    return structure_documents(spark, on_day(read_table(spark, root, "landed_albums"), day),
+                               on_day(read_table(spark, root, "landed_features"), day), out_root, day)
+
+
+def structure_store_day_job(spark: SparkSession, store: str, out_root: str, day: dt.date) -> DataFrame:
+    """The daily job over the landing store: only that day's ``albums`` and
+    ``audiofeatures`` folders are listed and read (partition pruning), which is what keeps
+    a daily run independent of the size of the history."""
+    cols = ["object_key", "run_ts", "landed_at", "payload"]
+    albums = landing.read_day(spark, store, "albums", day).select(*cols)
+    # the outputs key on the feature object's own id; the request's track id is not needed
+    features = landing.read_day(spark, store, "audiofeatures", day).select(
+        "object_key", F.lit(None).cast("string").alias("track_id"), "run_ts", "landed_at", "payload")
+    return structure_documents(spark, albums, features, out_root, day)
+
+
 def newest_run_day(spark: SparkSession, root: str) -> dt.date:
     """UTC day of the newest album run, the default day of the daily job."""
     row = read_table(spark, root, "landed_albums").agg(F.max(utc_date("run_ts")).alias("d")).first()
