@@ -154,3 +154,42 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert first == again
+
+
+def test_blocked_search_matches_brute_force_with_many_blocks(spark, monkeypatch):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    # made-up points for the test; repeated points create exact distance ties
+    test_pts = rng.integers(0, 4, (60, 3)).astype(float)
+    train_pts = rng.integers(0, 4, (90, 3)).astype(float)
+    labels = [f"g{i % 3}" for i in range(90)]
+    test = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(test_pts)],
+                                 "id long, features array<double>, label string")
+    train = spark.createDataFrame([(1000 + i, v.tolist(), labels[i]) for i, v in enumerate(train_pts)],
+                                  "id long, features array<double>, label string")
+    monkeypatch.setattr(KNN, "TEST_BLOCK_ROWS", 7)
+    monkeypatch.setattr(KNN, "TRAIN_CHUNK_ROWS", 11)
+    got = {(r["test_id"], r["rank"]): (r["train_id"], r["distance"]) for r in KNN.nearest_neighbours(test, train, 5).collect()}
+    want = {}
+    for i, p in enumerate(test_pts):
+        d = np.sqrt(((train_pts - p) ** 2).sum(axis=1))
+        order = sorted(range(90), key=lambda j: (d[j], 1000 + j))[:5]
+        for rank, j in enumerate(order, 1):
+            want[(i, rank)] = (1000 + j, float(d[j]))
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-12 for k in want)
+
+
+def test_hashing_search_finds_exact_neighbours_inside_buckets(spark, monkeypatch):
+    from tunefold.operators import lsh
+
+    rng = __import__("numpy").random.default_rng(9)
+    # made-up points for the test, in two far-apart clusters
+    pts = [(i, (rng.normal(size=4) + (0 if i % 2 else 50)).tolist(), f"c{i % 2}") for i in range(120)]
+    df = spark.createDataFrame(pts, "id long, features array<double>, label string")
+    test, train = df.where("id < 30"), df.where("id >= 30")
+    monkeypatch.setattr(KNN, "TEST_BLOCK_ROWS", 5)
+    monkeypatch.setattr(KNN, "TRAIN_CHUNK_ROWS", 9)
+    approx = KNN.classify(test, lsh.approximate_neighbours(test, train, 5, 4))
+    assert approx.where("label = prediction").count() == 30
