@@ -1,4 +1,4 @@
-"""Comparison of query results with reference SQL run by DuckDB over the same tables."""
+"""Comparison of query results with expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Discovery and data-quality queries against their reference SQL."""
+"""Discovery and data-quality queries against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -14,6 +14,6 @@ CASES = [(discovery, n, s) for n, s in DISCOVERY_SQL.items()] + [(quality, n, s)
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, folder, module, name, sql):
+def test_matches_expected_sql(spark, folder, module, name, sql):
     root = data_dir(folder)
     assert_same(getattr(module, name)(spark, root), duck(root), sql)

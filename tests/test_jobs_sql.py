@@ -1,4 +1,4 @@
-"""Analytics queries and table-writing jobs against their reference SQL."""
+"""Analytics queries and table-writing jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ SLOW = {"merge_album_state", "merge_audio_feature_state"}
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, sql):
+def test_matches_expected_sql(spark, folder, name, sql):
     if name in SLOW:
         # a merge per run day: checked on the smallest tables to keep the suite quick
         if folder == "odd":

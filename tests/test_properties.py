@@ -1,5 +1,5 @@
 """Checks for queries whose result is learned, approximate or open: properties, round
-trips and exact recomputation instead of reference SQL."""
+trips and exact recomputation instead of expected-result SQL."""
 
 from __future__ import annotations
 

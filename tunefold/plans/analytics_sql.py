@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the analytics queries of :mod:`tunefold.plans.analytics`."""
+"""Expected-result SQL (DuckDB) for the analytics queries of :mod:`tunefold.plans.analytics`."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the catalog queries of :mod:`tunefold.plans.catalog`."""
+"""Expected-result SQL (DuckDB) for the catalog queries of :mod:`tunefold.plans.catalog`."""
 
 from __future__ import annotations
 

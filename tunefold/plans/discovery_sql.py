@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the discovery queries of :mod:`tunefold.plans.discovery`."""
+"""Expected-result SQL (DuckDB) for the discovery queries of :mod:`tunefold.plans.discovery`."""
 
 from __future__ import annotations
 

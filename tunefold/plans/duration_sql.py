@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the regression inputs of :mod:`tunefold.plans.duration`.
+"""Expected-result SQL (DuckDB) for the regression inputs of :mod:`tunefold.plans.duration`.
 
 The forest itself is learned and has no SQL statement; its inputs, split and the
 categorical decision do."""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the genre-classification queries of :mod:`tunefold.plans.genres`.
+"""Expected-result SQL (DuckDB) for the genre-classification queries of :mod:`tunefold.plans.genres`.
 
 The neighbour search here is the brute-force definition: every test point against every
 training point, ranked by distance then id.  It is meant for checking on small tables.

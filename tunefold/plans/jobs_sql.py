@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs that write and read back tables: snapshots,
+"""Expected-result SQL (DuckDB) for the jobs that write and read back tables: snapshots,
 state merges, landing, streaming jobs and reports.  Each states the table the job leaves
 behind (or returns) once all input has been processed."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the data-quality queries of :mod:`tunefold.plans.quality`."""
+"""Expected-result SQL (DuckDB) for the data-quality queries of :mod:`tunefold.plans.quality`."""
 
 from __future__ import annotations
 
