@@ -4,10 +4,8 @@ A state table is a Parquet folder partitioned by ``bucket`` (a hash of the key).
 a batch reads only the buckets its keys fall in, combines old and new rows with an
 order-independent, idempotent reduction (newest values by a struct ``max``, first and
 last sightings by ``min``/``max``), and rewrites just those buckets with dynamic
-partition overwrite.  The merged rows are first materialized with a reliable
-``checkpoint()`` (in the session's shared checkpoint folder), which cuts the lineage to
-the files being replaced.  Merging the same batch twice, or batches in another order,
-gives the same state.
+partition overwrite, in one job.  Merging the same batch twice, or batches in another
+order, gives the same state.
 """
 
 from __future__ import annotations
@@ -18,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tunefold.session import checkpoint_root
 
 
 def bucket_of(key: str, buckets: int):
@@ -39,7 +36,6 @@ def upsert(spark: SparkSession, path: str, schema: str, updates: DataFrame, key:
 
     Old rows are read only from the buckets the updates touch: a semi-join on the
     partition column lets dynamic partition pruning skip the other bucket folders."""
-    checkpoint_root(spark)
     cols = [c.split()[0] for c in schema.split(", ")]
     updates = updates.select(*cols).withColumn("bucket", bucket_of(key, buckets))
     try:
@@ -48,6 +44,9 @@ def upsert(spark: SparkSession, path: str, schema: str, updates: DataFrame, key:
         combined = old.select(*cols, "bucket").unionByName(updates)
     except AnalysisException:
         combined = updates
-    merged = reduce(combined.drop("bucket")).withColumn("bucket", bucket_of(key, buckets)).checkpoint(eager=True)
+    merged = reduce(combined.drop("bucket")).withColumn("bucket", bucket_of(key, buckets))
+    # dynamic partition overwrite writes into a staging folder and swaps the touched
+    # buckets in only when the job commits, so every task (and every retried task) still
+    # reads the old files; each merge starts again from the written table
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
