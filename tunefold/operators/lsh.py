@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunefold.operators import knn as KNN
+from tunefold.session import checkpoint_root
 
 
 def _projection(features: str, vector: np.ndarray) -> Column:
@@ -58,10 +59,15 @@ def approximate_neighbours(test: DataFrame, train: DataFrame, k: int, dims: int,
     test_b, _ = bucketize(test, dims, tables, hashes, seed, width_scale, widths)
     cands = (KNN.candidate_neighbours(test_b, train_b, k, ("table", "bucket"))
              .dropDuplicates(["test_id", "train_id"]))
-    found = KNN.rank_neighbours(cands, k)
+    # the ranked candidates are read twice (to find under-filled test points, and as the
+    # answer): a reliable checkpoint in the shared checkpoint folder computes them once
+    checkpoint_root(test.sparkSession)
+    found = KNN.rank_neighbours(cands, k).checkpoint(eager=True)
     short = (test.select(F.col("id").alias("test_id"))
              .join(found.groupBy("test_id").agg(F.count(F.lit(1)).alias("n")), "test_id", "left")
              .where(F.coalesce("n", F.lit(0)) < F.lit(k)).select("test_id"))
+    if short.isEmpty():
+        return found
     needs_exact = test.join(short.withColumnRenamed("test_id", "id"), "id", "left_semi")
     exact = KNN.nearest_neighbours(needs_exact, train, k)
     return found.join(short, "test_id", "left_anti").unionByName(exact)
