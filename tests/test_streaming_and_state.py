@@ -121,3 +121,21 @@ def test_daily_job_reads_the_same_from_the_landing_store(spark, tmp_path):
     from_tables = sorted(tuple(r) for r in ST.structure_day_job(spark, root, str(tmp_path / "a"), day).collect())
     from_store = sorted(tuple(r) for r in ST.structure_store_day_job(spark, store, str(tmp_path / "b"), day).collect())
     assert from_tables == from_store and sum(n for _, n in from_tables) > 0
+
+
+def test_snapshot_views_merge_or_concatenate(spark, tmp_path):
+    from tunefold.plans import report_jobs as RJ
+    from tunefold.sources import snapshots as S
+
+    root = tmp_path / "tables"
+    rows = [album_doc("albums/1", ts(2), [album("A1", markets=("AA",))]),
+            album_doc("albums/2", ts(3), [album("A1", markets=("AA",))])]
+    land_file(spark, root, "landed_albums.parquet", rows)
+    land_file(spark, root, "landed_features.parquet", [("f/1", "t", ts(2), ts(2), "null")], FEATURE_SCHEMA)
+    snaps = str(tmp_path / "snapshots")
+    RJ.write_all_snapshots(spark, str(root), snaps, ("albums", "album_markets"))
+    S.register_views(spark, snaps, "merged")
+    assert [tuple(r) for r in spark.sql(RJ.TOP_MARKETS_REPORT).collect()] == [("AA", 1)]
+    # concatenated snapshots join every day of links with every day of the album: 2 x 2
+    S.register_views(spark, snaps, "all")
+    assert [tuple(r) for r in spark.sql(RJ.TOP_MARKETS_REPORT).collect()] == [("AA", 4)]
