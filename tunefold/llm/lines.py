@@ -1,7 +1,7 @@
 """Fuzzy line deduplication with column expressions only.
 
 Every character shingle of a line is hashed, and the smallest hashes are the line's
-MinHash signature; each of them is a bucket of its own, so lines that share four fifths of
+MinHash signature.  Every two of them are a bucket, so lines that share four fifths of
 their shingles meet almost surely.  Pairs from a bucket are confirmed on all their
 shingles, a distributed union-find joins them into components, and of each component one
 line stays: the first by document id and line number.
@@ -9,7 +9,7 @@ line stays: the first by document id and line number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunefold.llm.components import connected_components
@@ -31,7 +31,7 @@ def _places(encoded: Column) -> Column:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``(line_key, bucket)``: each line's smallest shingle hashes, about :data:`SIGNATURE` of them.
+    """``(line_key, hash, short)``: each line's smallest shingle hashes, about :data:`SIGNATURE` of them.
 
     Shingles are exploded and filtered in one generated loop; only the kept ones become rows.
     """
@@ -41,7 +41,8 @@ def _signatures(lines: DataFrame) -> DataFrame:
     count = F.greatest((F.octet_length(encoded) - F.lit(_WIDTH)) / 2 + 1, F.lit(1.0))
     most = F.lit(-2.0 ** 63) + F.least(F.lit(1.0), F.lit(float(SIGNATURE)) / count) * F.lit(2.0 ** 64)
     hashed = F.xxhash64(F.substring(encoded, at, F.lit(_WIDTH)))
-    return shingles.where(hashed <= most.cast("bigint")).select("line_key", hashed.alias("bucket"))
+    return shingles.where(hashed <= most.cast("bigint")).select(
+        "line_key", hashed.alias("hash"), (count < 2 * SIGNATURE).alias("short"))
 
 
 def _shingle_set(line: Column) -> Column:
@@ -69,45 +70,51 @@ def _only_members(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of lines that share at least ``percent`` of a hundred of their shingles."""
+    """The pairs ``(a, b)`` of lines that share at least ``percent`` of a hundred of their shingles.
+
+    Shingles are made where a pair is judged: lines are shorter to move than their hashes.
+    """
     for side in "ab":
-        pairs = pairs.join(texts.select(F.col("line_key").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
-    common, total = F.size(F.array_intersect("shingles_a", "shingles_b")), F.size("shingles_a") + F.size("shingles_b")
-    return pairs.where(F.lit(100) * common >= F.lit(percent) * (total - common)).select("a", "b")
+        pairs = pairs.join(texts.select(F.col("line_key").alias(side), F.col("line").alias(f"line_{side}")), side)
+
+    def alike(sets: Column) -> Column:
+        common = F.size(F.array_intersect(sets["a"], sets["b"]))
+        return F.lit(100) * common >= F.lit(percent) * (F.size(sets["a"]) + F.size(sets["b"]) - common)
+
+    sets = F.struct(_shingle_set(F.col("line_a")).alias("a"), _shingle_set(F.col("line_b")).alias("b"))
+    return pairs.where(F.exists(F.array(sets), alike)).select("a", "b")
 
 
 def _shared_buckets(signatures: DataFrame, scratch: Scratch) -> DataFrame:
     """``(bucket, hub, line_key)`` for buckets with different lines; the hub is the smallest line key.
 
-    Alike lines share most of their buckets, at least half.  So each line can leave out
-    the fullest ones, just under half of its buckets, and still meets all lines alike: a
-    phrase that very many lines contain brings no pairs by itself.
+    A bucket is a pair of hashes from one signature, so a phrase that very many lines
+    contain brings none of them together by itself.  Short lines, which have few
+    shingles, also meet in single hashes.
     """
-    buckets = scratch.save(signatures.groupBy("bucket").agg(F.min("line_key").alias("hub"), F.max("line_key").alias("high"),
-                                                            F.count(F.lit(1)).alias("size"))
-                           .where("hub != high").select("bucket", "size"), "buckets")
-    members = _only_members(signatures, "bucket", buckets.select("bucket")).join(buckets, "bucket").distinct()
-    of_line = Window.partitionBy("line_key")
-    rank = F.row_number().over(of_line.orderBy(F.desc("size"), "bucket"))
-    kept = scratch.save(members.withColumns({"rank": rank, "all": F.count(F.lit(1)).over(of_line)})
-                        .where(F.col("rank") > F.floor((F.col("all") - 1) / 2)).select("bucket", "line_key"), "members")
-    hubs = kept.groupBy("bucket").agg(F.min("line_key").alias("hub"), F.max("line_key").alias("high")).where("hub != high")
-    return scratch.save(kept.join(hubs.drop("high"), "bucket"), "shared")
+    met = scratch.save(signatures.groupBy("hash").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
+                       .where("low != high").select("hash"), "hashes")
+    known = (_only_members(signatures, "hash", met).join(met, "hash", "left_semi")
+             .groupBy("line_key").agg(F.collect_set("hash").alias("hashes"), F.max("short").alias("short")))
+    couples = F.flatten(F.transform("hashes", lambda x: F.transform(F.filter("hashes", lambda y: y > x),
+                                                                    lambda y: F.xxhash64(x, y))))
+    single = F.when(F.col("short"), F.col("hashes")).otherwise(F.array().cast("array<bigint>"))
+    members = scratch.save(known.select("line_key", F.explode(F.concat(couples, single)).alias("bucket")), "members")
+    hubs = members.groupBy("bucket").agg(F.min("line_key").alias("hub"), F.max("line_key").alias("high")).where("hub != high")
+    return scratch.save(members.join(hubs.drop("high"), "bucket"), "shared")
 
 
 def _across_components(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of lines from one bucket that are in different components and share half of their buckets."""
+    """Pairs of lines from one bucket that are in different components."""
     labelled = (shared.join(components.withColumnRenamed("node", "line_key"), "line_key", "left")
                 .select("bucket", "line_key", F.coalesce("component", "line_key").alias("component")))
     split = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("bucket"))
-    rest = labelled.join(split, "bucket").join(
-        shared.groupBy("line_key").agg(F.collect_set("bucket").alias("buckets")), "line_key")
-    one, two = (rest.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("line_key", "component", "buckets")])
+    rest = labelled.join(split, "bucket")
+    one, two = (rest.select("bucket", F.col("line_key").alias(f"line_{side}"), F.col("component").alias(f"component_{side}"))
                 for side in "ab")
-    alike = 2 * F.size(F.array_intersect("buckets_a", "buckets_b")) >= F.least(F.size("buckets_a"), F.size("buckets_b"))
-    met = one.join(two, (one["bucket"] == two["bucket"]) & (F.col("component_a") < F.col("component_b")) & alike)
-    return met.select(F.least("line_key_a", "line_key_b").alias("a"), F.greatest("line_key_a", "line_key_b").alias("b")).distinct()
+    met = one.join(two, "bucket").where("component_a < component_b")
+    return met.select(F.least("line_a", "line_b").alias("a"), F.greatest("line_a", "line_b").alias("b")).distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, least_chars: int = 20) -> DataFrame:
@@ -127,8 +134,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_chars: int = 20) ->
     shared = _shared_buckets(signatures, scratch)
     keys = shared.select("line_key").distinct()
     texts = scratch.save(_only_members(lines.select("line_key", "line"), "line_key", keys).join(keys, "line_key", "left_semi")
-                         .groupBy("line_key").agg(F.first("line").alias("line"))
-                         .select("line_key", _shingle_set(F.col("line")).alias("shingles")), "shingles")
+                         .groupBy("line_key").agg(F.first("line").alias("line")), "texts")
     to_hubs = shared.select(F.col("line_key").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
     links = scratch.save(_confirmed(to_hubs, texts, percent), "confirmed")
     components = connected_components(links, scratch)
