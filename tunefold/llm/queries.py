@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefold.llm import decontamination, lines, near_duplicates, packing, quality, sharding, warc
+from tunefold.llm import decontamination, embeddings, lines, near_duplicates, packing, quality, sharding, warc
 from tunefold.session import work_folder
 from tunefold.sources.tables import read_table
 
@@ -53,6 +53,11 @@ def document_components(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_shingles", "component_id", "kept")
 
 
+def vector_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93."""
+    return embeddings.near_vectors(read_table(spark, root, "embeddings"))
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document with a model that has not seen a fifth of the labels, picked by id."""
     docs = read_table(spark, root, "documents")
