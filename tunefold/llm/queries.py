@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefold.llm import decontamination, embeddings, lines, near_duplicates, packing, quality, sharding, warc
+from tunefold.llm import decontamination, embeddings, lines, near_duplicates, packing, quality, secrets, sharding, warc
 from tunefold.session import work_folder
 from tunefold.sources.tables import read_table
 
@@ -58,6 +58,11 @@ def vector_components(spark: SparkSession, root: str) -> DataFrame:
     return embeddings.near_vectors(read_table(spark, root, "embeddings"))
 
 
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, with where they are."""
+    return secrets.find_secrets(read_table(spark, root, "documents"))
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document with a model that has not seen a fifth of the labels, picked by id."""
     docs = read_table(spark, root, "documents")
