@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefold.llm import decontamination, embeddings, lines, near_duplicates, packing, quality, secrets, sharding, warc
+from tunefold.llm import decontamination, embeddings, lines, near_duplicates, packing, pseudonyms, quality, secrets, sharding, warc
 from tunefold.session import work_folder
 from tunefold.sources.tables import read_table
 
@@ -63,6 +63,12 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return secrets.find_secrets(read_table(spark, root, "documents"))
 
 
+def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with personal data replaced, under the key in ``spark.tunefold.pseudonymKey``."""
+    key = spark.conf.get("spark.tunefold.pseudonymKey", "no secret key was set")
+    return pseudonyms.pseudonymize(read_table(spark, root, "documents").select("doc_id", "text"), key)
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document with a model that has not seen a fifth of the labels, picked by id."""
     docs = read_table(spark, root, "documents")
