@@ -150,16 +150,11 @@ def test_page_offsets_resume_after_logged_pages(spark):
 def test_accuracy_and_confusion_matrix_known_tally(spark):
     from tunefold.operators import knn as KNN
 
-    genres = ["Blues", "Country", "Electronic", "Jazz", "Pop/Rock", "R&B", "Rap", "Reggae"]
-    # a tally of true (rows) against predicted (columns) genres over 704 held-out songs
-    tally = [[3, 12, 1, 0, 88, 0, 0, 0], [4, 22, 0, 0, 33, 0, 0, 0], [0, 0, 0, 1, 1, 0, 0, 0],
-             [2, 9, 0, 5, 32, 0, 0, 0], [8, 17, 0, 1, 398, 0, 0, 0], [3, 2, 0, 0, 16, 0, 0, 0],
-             [0, 3, 2, 0, 29, 0, 3, 0], [1, 0, 0, 0, 8, 0, 0, 0]]
+    # an invented tally of true (rows) against predicted (columns) genres
+    genres, tally = ["Jazz", "Rap", "Reggae"], [[5, 1, 0], [2, 3, 0], [0, 4, 1]]
     rows = [(t, p) for i, t in enumerate(genres) for j, p in enumerate(genres) for _ in range(tally[i][j])]
     preds = spark.createDataFrame(rows, "label string, prediction string")
     acc = KNN.accuracy(preds).first()
-    assert (acc["total"], acc["correct"]) == (704, 431)
-    assert abs(acc["accuracy"] - 0.6122159) < 1e-7
+    assert (acc["total"], acc["correct"], acc["accuracy"]) == (16, 9, 9 / 16)
     matrix = {(r["label"], r["prediction"]): r["count"] for r in KNN.confusion_matrix(preds).collect()}
-    assert len(matrix) == 64 and sum(matrix.values()) == 704
-    assert matrix[("Pop/Rock", "Pop/Rock")] == 398 and matrix[("Rap", "Reggae")] == 0
+    assert matrix == {(t, p): tally[i][j] for i, t in enumerate(genres) for j, p in enumerate(genres)}

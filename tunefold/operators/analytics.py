@@ -67,7 +67,7 @@ def most_playlisted(album_playlists: DataFrame, album_names, n: int = 10) -> Dat
     top = album_playlists.orderBy(F.col("playlists").desc(), F.col("album_id").asc()).limit(n)
     names = album_names(top.select("album_id"))
     return (top.join(names.withColumnRenamed("media_id", "album_id"), "album_id", "left")
-            .select("album_id", "playlists", "name"))
+            .select("album_id", "playlists", "name").orderBy(F.col("playlists").desc(), F.col("album_id").asc()))
 
 
 def unfetched_album_ids(album_playlists: DataFrame, albums: DataFrame) -> DataFrame:

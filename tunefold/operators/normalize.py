@@ -161,9 +161,10 @@ def media_links(entries: DataFrame) -> DataFrame:
 
     album_id = F.col("album.id")
     usable_tracks = F.filter("album.tracks.items", lambda t: t.isNotNull() & non_empty(t.getField("id")))
+    # a track may lack either list; the other one's links stay
     per_track = F.transform(usable_tracks, lambda t: F.concat(
-        links(t.getField("id"), credit_ids(t.getField("artists")), "artist", "track"),
-        links(t.getField("id"), t.getField("available_markets"), "market", "track")))
+        F.coalesce(links(t.getField("id"), credit_ids(t.getField("artists")), "artist", "track"), F.array()),
+        F.coalesce(links(t.getField("id"), t.getField("available_markets"), "market", "track"), F.array())))
     everything = F.concat(
         F.coalesce(links(album_id, credit_ids(F.col("album.artists")), "artist", "album"), F.array()),
         F.coalesce(links(album_id, F.col("album.available_markets"), "market", "album"), F.array()),

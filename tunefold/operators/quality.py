@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunefold.functions.columns import non_empty, utc_date
+from tunefold.functions.columns import non_empty, utc_date, utc_hhmm
 from tunefold.sources.documents import evaluate_once, is_json, parse_member
 
 
@@ -86,11 +86,11 @@ def artist_profiles(artist_docs: DataFrame) -> DataFrame:
 
 
 def write_dead_letters(dead: DataFrame, path: str) -> None:
-    """Append dead letters to a table partitioned by UTC run day.  Writing the same run
-    again replaces that run's day instead of adding its rows a second time."""
+    """Append dead letters to a table partitioned by UTC run day and minute.  Writing the
+    same run again replaces that run's rows and leaves other runs of the day alone."""
     from tunefold.sources.snapshots import write_partitioned
 
-    write_partitioned(dead.withColumn("run_date", utc_date("run_ts")), path, ["run_date"])
+    write_partitioned(dead.withColumns({"run_date": utc_date("run_ts"), "run_minute": utc_hhmm("run_ts")}), path, ["run_date", "run_minute"])
 
 
 def daily_collection_volume(documents: DataFrame) -> DataFrame:

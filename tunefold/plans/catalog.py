@@ -28,9 +28,9 @@ class LandedCatalog:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def album_entries(self, album_fields=ALL_ALBUM_FIELDS, track_fields=None) -> DataFrame:
+    def album_entries(self, album_fields=ALL_ALBUM_FIELDS, track_fields=None, named_only=True) -> DataFrame:
         docs = D.album_documents(self.table("landed_albums"), album_fields, track_fields)
-        return D.album_entries(docs)
+        return D.album_entries(docs, named_only)
 
     def track_entries(self, track_fields=ALL_TRACK_FIELDS, album_fields=()) -> DataFrame:
         return D.track_entries(self.album_entries(album_fields, track_fields))

@@ -34,7 +34,7 @@ def playlist_album_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_track_artists(spark: SparkSession, root: str) -> DataFrame:
-    entries = LandedCatalog(spark, root).album_entries((), ("artists",))
+    entries = LandedCatalog(spark, root).album_entries((), ("artists",), named_only=False)
     return K.first_track_artists(entries)
 
 

@@ -27,11 +27,11 @@ def late_landings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failed_requests_job(spark: SparkSession, root: str, dead_letters: str) -> DataFrame:
-    """Append the failed requests to the dead-letter table at ``dead_letters`` (by run
-    day) and return them as stored."""
-    Q.write_dead_letters(Q.failed_requests(read_table(spark, root, "fetch_log")), dead_letters)
-    return (spark.read.parquet(dead_letters)
-            .select("request_id", "entity", "request_key", "page_offset", "run_ts", "status", "error"))
+    """Append the failed requests to the dead-letter table at ``dead_letters`` (by run)
+    and return them as stored; a log without failures leaves an empty table."""
+    dead = Q.failed_requests(read_table(spark, root, "fetch_log"))
+    Q.write_dead_letters(dead, dead_letters)
+    return spark.read.schema(dead.schema).parquet(dead_letters).select(*dead.columns)
 
 
 def failed_requests(spark: SparkSession, root: str) -> DataFrame:

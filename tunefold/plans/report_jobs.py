@@ -45,10 +45,15 @@ def write_all_snapshots(spark: SparkSession, root: str, snapshots: str,
     ST.write_parsed_outputs(entries, objects, snapshots, by=("snapshot_date",), only=tables)
 
 
+# Text comes back exactly as it was: blanks, quotes, line breaks, and empty text apart from null.
+CSV_OPTIONS = {"header": "false", "escape": '"', "nullValue": "\\N", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_report_csv(df: DataFrame, out: str, name: str, stamp: str) -> str:
     """Write a report as headerless CSV to ``<out>/<name><stamp>``; returns the folder."""
     path = f"{out.rstrip('/')}/{name}{stamp}"
-    df.coalesce(1).write.mode("overwrite").option("header", "false").csv(path)
+    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -62,7 +67,7 @@ def run_report(spark: SparkSession, snapshots: str, out: str, name: str, sql: st
                stamp: str) -> DataFrame:
     S.register_views(spark, snapshots, "merged")
     path = write_report_csv(spark.sql(sql), out, name, stamp)
-    return spark.read.schema(schema).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def report_top_markets(spark: SparkSession, root: str) -> DataFrame:

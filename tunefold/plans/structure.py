@@ -72,8 +72,9 @@ def write_outputs(outputs: dict[str, DataFrame], out_root: str, day: dt.date | N
     def write(item: tuple[str, DataFrame]) -> None:
         name, df = item
         if day is not None:
-            df = df.withColumn("snapshot_date", F.lit(day))
-        S.write_snapshot(df, out_root, name)
+            S.write_day(df, out_root, name, day)
+        else:
+            S.write_snapshot(df, out_root, name)
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
         list(pool.map(write, outputs.items()))

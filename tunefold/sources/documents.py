@@ -26,10 +26,29 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _CORRUPT = "_corrupt_record"
 
 
+def _elements(payload: Column) -> Column:
+    """The payload's text as elements of a JSON array; exactly one when it is a JSON value.
+
+    The parser stops after the first value of a text, so what follows one would go
+    unnoticed without the brackets.
+    """
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
+
+
+def _value(payload: Column) -> Column:
+    """The payload as a VARIANT, or null when it is not exactly one JSON value."""
+    return F.get(F.filter(F.array(_elements(payload)), lambda e: F.size(e) == 1), 0)[0]
+
+
+def _ends_as_object(payload: Column) -> Column:
+    """Whether text may follow the object at the start of the payload only if it ends like one."""
+    return payload.rlike(r"\}\s*\z")
+
+
 def is_json(payload: Column | str = "payload") -> Column:
-    """True when the payload parses as JSON of any shape, including the value null."""
+    """True when the payload is one JSON value of any shape, null included, and nothing else."""
     payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(payload).isNotNull()
+    return F.coalesce(F.size(_elements(payload)) == 1, F.lit(False))
 
 
 def parse_member(payload: Column | str, member: str, member_type: str) -> Column:
@@ -42,8 +61,8 @@ def parse_member(payload: Column | str, member: str, member_type: str) -> Column
     payload = F.col(payload) if isinstance(payload, str) else payload
     opts = dict(JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
     fast = F.from_json(payload, f"struct<{member}:{member_type},{_CORRUPT}:string>", opts)
-    slow = F.try_variant_get(F.try_parse_json(payload), f"$.{member}", member_type)
-    return F.when(fast.getField(_CORRUPT).isNull(), fast.getField(member)).otherwise(slow)
+    slow = F.try_variant_get(_value(payload), f"$.{member}", member_type)
+    return F.when(fast.getField(_CORRUPT).isNull() & _ends_as_object(payload), fast.getField(member)).otherwise(slow)
 
 
 def parse_document(payload: Column | str, ddl: str) -> Column:
@@ -53,8 +72,8 @@ def parse_document(payload: Column | str, ddl: str) -> Column:
     assert ddl.startswith("struct<") and ddl.endswith(">")
     opts = dict(JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
     fast = F.from_json(payload, f"{ddl[:-1]},{_CORRUPT}:string>", opts)
-    slow = F.try_variant_get(F.try_parse_json(payload), "$", ddl)
-    return F.when(fast.getField(_CORRUPT).isNull(), fast.dropFields(_CORRUPT)).otherwise(slow)
+    slow = F.try_variant_get(_value(payload), "$", ddl)
+    return F.when(fast.getField(_CORRUPT).isNull() & _ends_as_object(payload), fast.dropFields(_CORRUPT)).otherwise(slow)
 
 
 # ---------------------------------------------------------------- album documents
@@ -111,13 +130,14 @@ def album_documents(landed_albums: DataFrame, album_fields: Iterable[str] | None
     return docs.where(F.col("albums").isNotNull()) if valid_only else docs
 
 
-def album_entries(docs: DataFrame) -> DataFrame:
+def album_entries(docs: DataFrame, named_only: bool = True) -> DataFrame:
     """One row per usable album element: ``(object_key, run_ts, position, album)``.
 
-    Positions count null elements; null elements and albums without an id are dropped.
+    Positions count null elements; null elements are dropped, and so are albums without an
+    id unless ``named_only`` is false.
     """
-    return (docs.select("object_key", "run_ts", F.posexplode("albums").alias("position", "album"))
-            .where(F.col("album").isNotNull() & non_empty(F.col("album.id"))))
+    entries = docs.select("object_key", "run_ts", F.posexplode("albums").alias("position", "album"))
+    return entries.where(F.col("album").isNotNull() & (non_empty(F.col("album.id")) if named_only else F.lit(True)))
 
 
 def track_entries(entries: DataFrame) -> DataFrame:
@@ -138,10 +158,13 @@ def feature_objects(landed_features: DataFrame) -> DataFrame:
     ``(object_key, track_id, run_ts, position, id, <twelve measures>)``.
 
     A payload holds one object (position 0) or an array of them; ``null``, scalars and
-    text that is not JSON hold none, and null array elements are skipped.  Objects
-    without an id are kept; consumers that key on the id drop them.
+    text that is not JSON hold none, and array elements that are no object are skipped.
+    Objects without an id are kept; consumers that key on the id drop them.
     """
-    parsed = F.from_json("payload", f"array<{schemas.FEATURE_OBJECT}>", JSON_OPTIONS)
+    payload = F.col("payload")
+    several = F.transform(F.try_variant_get(_value(payload), "$", "array<variant>"),
+                          lambda e: F.try_variant_get(e, "$", schemas.FEATURE_OBJECT))
+    parsed = F.when(payload.rlike(r"\A\s*\["), several).otherwise(F.array(parse_document(payload, schemas.FEATURE_OBJECT)))
     exploded = landed_features.select("object_key", "track_id", "run_ts",
                                       F.posexplode(parsed).alias("position", "f"))
     return (exploded.where(F.col("f").isNotNull())

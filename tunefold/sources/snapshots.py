@@ -9,6 +9,7 @@ day live side by side.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,15 @@ def write_snapshot(df: DataFrame, root: str, table: str) -> None:
     write_partitioned(df, f"{root.rstrip('/')}/{table}", partition_columns(table))
 
 
+def write_day(df: DataFrame, root: str, table: str, day: dt.date) -> None:
+    """Make ``df`` the whole snapshot of one day: what an earlier run of that day wrote goes,
+    also where ``df`` is empty or lacks a media type."""
+    path = f"{root.rstrip('/')}/{table}/snapshot_date={day.isoformat()}"
+    inner = partition_columns(table)[1:]
+    (df.hint("rebalance", *inner).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*inner).parquet(path))
+
+
 def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
     """All snapshots of a table, with typed partition columns; empty when none exist."""
     parts = "snapshot_date date" + (", media_type string" if table in LINK_TABLES else "")

@@ -22,19 +22,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a tables folder.
+    """Read one table of a tables folder as it is.
 
-    Landed tables hold JSON text whose parsing is the costly part of every job.  A scan
-    is split by Parquet row groups, so a small table can come back as fewer partitions
-    than there are cores; such a scan is spread round-robin over the cores.  A large
-    table has many row groups and is read as it is, without that shuffle.
+    Landed JSON may repeat a key within an object, which is valid JSON; the session is
+    told so before such a table is parsed.
     """
-    df = spark.read.parquet(table_path(root, name))
     if name in LANDED_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark.read.parquet(table_path(root, name))
 
 
 def with_entity(df: DataFrame, table: str) -> DataFrame:
