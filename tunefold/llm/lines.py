@@ -157,10 +157,9 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, least_chars: int = 2
     See :func:`repeated_lines` for what counts as a line.  Rows all stay; one whose lines
     all went has an empty text.
     """
-    gone = (repeated_lines(docs, percent, least_chars).groupBy("row_key")
-            .agg(F.collect_set("line_no").alias("gone_lines")))
-    key = F.xxhash64("doc_id", "text")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone_lines", i)), "\n")
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(kept)
-    joined = docs.join(gone, key == F.col("row_key"), "left")
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    gone = (repeated_lines(docs, percent, least_chars).groupBy(F.col("row_key").alias("_line_owner"))
+            .agg(F.collect_set("line_no").alias("_gone_lines")))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone_lines", i)), "\n")
+    text = F.when(F.col("_gone_lines").isNull(), F.col("text")).otherwise(kept)
+    joined = docs.withColumn("_line_owner", F.xxhash64("doc_id", "text")).join(gone, "_line_owner", "left")
+    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
