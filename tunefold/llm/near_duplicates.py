@@ -31,8 +31,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 SCALE = 1.001
 #: Estimates this far below the threshold are still confirmed: about four standard errors.
 MARGIN = 0.14
-#: Members of a bucket that one task compares at a time.
-BLOCK = 1024
+#: Members of a bucket, and their shingles, that one task compares at a time with as many others.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 21
 
 _FACTORS = np.random.default_rng(7340033).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -109,46 +109,85 @@ def _likely_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.mapInArrow(rate, "a bigint, b bigint, similarity double")
 
 
-def _across_components(shared: DataFrame, sets: DataFrame, components: DataFrame, least: float, best_only: bool) -> DataFrame:
-    """Likely pairs within a bucket whose ends are in different components, each once.
+def _likely_partners(group: pd.DataFrame, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of a block pair outside its largest component, each with its likely partners, likeliest first.
 
-    With ``best_only`` a member outside its bucket's largest component brings only its
-    likeliest partner.
+    Partners are in other components.  A pair that meets in several bands counts in the
+    first of them only.
     """
-    labelled = (shared.select("bucket", "node").join(components, "node", "left")
+    table, component = _registers(group["registers"]), group["component"].to_numpy()
+    size, block, band = group["size"].to_numpy().astype(float), group["block"].to_numpy(), group["band"].iloc[0]
+    names, counts = np.unique(component, return_counts=True)
+    largest = names[counts.argmax()]
+    inside = group["first"].iloc[0] == group["second"].iloc[0]
+    for i in np.flatnonzero(component != largest):
+        # of two members outside the largest component, the later one brings the pair
+        others = np.flatnonzero((component != component[i]) & (inside | (block != block[i]))
+                                & ((component == largest) | (np.arange(len(group)) < i)))
+        more, less = (table[i] > table[others]).sum(axis=1), (table[i] < table[others]).sum(axis=1)
+        near = np.flatnonzero(REGISTERS - more - less >= (least - 0.1) * REGISTERS)
+        same = (table[i] == table[others[near]]).reshape(len(near), BANDS, BAND_REGISTERS).all(axis=2)
+        near = near[same.argmax(axis=1) == band]
+        if len(near):
+            likely = estimate(np.full(len(near), size[i]), size[others[near]], more[near], less[near])
+            order = np.argsort(-likely, kind="stable")
+            partners = others[near[order[likely[order] >= least]]]
+            if len(partners):
+                yield i, partners
+
+
+def _across_components(shared: DataFrame, sets: DataFrame, texts: DataFrame, components: DataFrame,
+                       shingle_words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that tie together components which meet in a bucket.
+
+    A bucket's members are compared in blocks of bounded size: by their registers first,
+    then those with likely partners by their full shingle sets.  Pairs stay inside the
+    task; it returns only links that join components it has not joined yet, so the output
+    grows with the members and not with their pairs.
+    """
+    least = percent / 100 - MARGIN
+    labelled = (shared.select("band", "bucket", "node", "size").join(components, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-    # buckets with the same members are one bucket
-    split = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                            F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"))
-             .where(F.col("low") != F.col("high")).groupBy("members", "who").agg(F.min("bucket").alias("bucket")))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    rows = (labelled.join(split.select("bucket", "members"), "bucket").join(sets, "node")
+    # of buckets with the same members the first band's is compared
+    split = (labelled.groupBy("band", "bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"),
+        F.sum("size").alias("shingles"), F.bit_xor(F.xxhash64("node")).alias("who"))
+        .where(F.col("low") != F.col("high")).groupBy("members", "shingles", "who")
+        .agg(F.min(F.struct("band", "bucket")).alias("kept")))
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    rows = (labelled.join(split.select("kept.bucket", "members", "shingles"), "bucket").join(sets.select("node", "registers"), "node")
             .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select("bucket", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
-                    "block", "node", "component", "size", "registers"))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        table, component = _registers(group["registers"]), group["component"].to_numpy()
-        size, node, block = group["size"].to_numpy().astype(float), group["node"].to_numpy(), group["block"].to_numpy()
-        names, counts = np.unique(component, return_counts=True)
-        inside = group["first"].iloc[0] == group["second"].iloc[0]
-        found: dict[tuple[int, int], float] = {}
-        for i in np.flatnonzero(component != names[counts.argmax()]):
-            others = np.flatnonzero((component != component[i]) & (inside | (block != block[i])))
-            more, less = (table[i] > table[others]).sum(axis=1), (table[i] < table[others]).sum(axis=1)
-            near = np.flatnonzero(REGISTERS - more - less >= (least - 0.1) * REGISTERS)
-            if len(near):
-                likely = estimate(np.full(len(near), size[i]), size[others[near]], more[near], less[near])
-                picked = [int(likely.argmax())] if best_only else range(len(near))
-                for k in picked:
-                    if likely[k] >= least:
-                        pair = sorted((int(node[i]), int(node[others[near[k]]])))
-                        found[pair[0], pair[1]] = float(likely[k])
-        return pd.DataFrame({"a": [a for a, _ in found], "b": [b for _, b in found], "similarity": list(found.values())})
-
-    return (rows.groupBy("bucket", "first", "second").applyInPandas(compare, "a bigint, b bigint, similarity double")
-            .select("a", "b").distinct())
+                    "band", "block", "node", "component", "size", "registers"))
+    meeting = ["bucket", "first", "second"]
+
+    def with_partners(group: pd.DataFrame) -> pd.DataFrame:
+        taking_part = np.zeros(len(group), dtype=bool)
+        for i, partners in _likely_partners(group, least):
+            taking_part[i] = taking_part[partners] = True
+        return group[taking_part]
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        sets = shingle_sets(pa.array(group["text"], pa.large_string()), shingle_words)
+        lexicon, ids = np.unique(np.concatenate(sets), return_inverse=True)
+        ids = np.split(ids, np.cumsum([len(s) for s in sets])[:-1])
+        marked = np.zeros(len(lexicon), dtype=bool)
+        component, node, found = group["component"].to_numpy().copy(), group["node"].to_numpy(), []
+        for i, partners in _likely_partners(group, least):
+            marked[ids[i]] = True
+            for k in partners:
+                if component[k] != component[i]:
+                    common = np.count_nonzero(marked[ids[k]])
+                    if 100 * common >= percent * (len(ids[i]) + len(ids[k]) - common):
+                        found.append((node[i], node[k]))
+                        component[component == component[k]] = component[i]
+            marked[ids[i]] = False
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    likely = rows.groupBy(*meeting).applyInPandas(with_partners, rows.schema)
+    return (likely.join(texts.select(F.col("row_key").alias("node"), "text"), "node")
+            .groupBy(*meeting).applyInPandas(link, "a bigint, b bigint"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -192,8 +231,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.min("row_key").alias("node"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least"),
         F.first("n_shingles").alias("size"), F.first("registers").alias("registers")), "sets")
     width = 2 * BAND_REGISTERS
-    bands = sets.select("node", F.explode(F.array(*[
-        F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width)) for k in range(BANDS)])).alias("bucket"))
+    bands = sets.select("node", "size", F.posexplode(F.array(*[
+        F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width)) for k in range(BANDS)])).alias("band", "bucket"))
     hubs = (bands.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
             .where(F.col("low") != F.col("high")))
     shared = scratch.save(bands.join(hubs, "bucket"), "buckets")
@@ -206,12 +245,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                .agg(F.max(F.struct("similarity", "b")).alias("hub")).select("a", "hub.b"))
     links = scratch.save(_confirmed(nearest, texts, shingle_words, percent), "confirmed")
     components = connected_components(links, scratch)
-    for best_only in (True, False):
-        pairs = _across_components(shared, sets, components, least, best_only)
-        more = scratch.save(_confirmed(pairs, texts, shingle_words, percent), "confirmed")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            components = connected_components(links, scratch)
+    more = scratch.save(_across_components(shared, sets, texts, components, shingle_words, percent), "joined")
+    if not more.isEmpty():
+        components = connected_components(links.unionByName(more), scratch)
 
     named = (sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
              .select(*marks, "component", "least"))
