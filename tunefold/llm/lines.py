@@ -85,8 +85,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.where(F.exists(F.array(sets), alike)).select("a", "b")
 
 
-def _shared_buckets(signatures: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(bucket, hub, line_key)`` for buckets with different lines; the hub is the smallest line key.
+def _shared_buckets(signatures: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """``(bucket, hub, line_key)`` for buckets with different lines, and ``(line_key, hashes, short)``.
+
+    The hub is a bucket's smallest line key; ``hashes`` are those of a line's signature
+    that another line has too, in order.
 
     A bucket is a pair of hashes from one signature, so a phrase that very many lines
     contain brings none of them together by itself.  Short lines, which have few
@@ -94,26 +97,33 @@ def _shared_buckets(signatures: DataFrame, scratch: Scratch) -> DataFrame:
     """
     met = scratch.save(signatures.groupBy("hash").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
                        .where("low != high").select("hash"), "hashes")
-    known = (_only_members(signatures, "hash", met).join(met, "hash", "left_semi")
-             .groupBy("line_key").agg(F.collect_set("hash").alias("hashes"), F.max("short").alias("short")))
+    known = scratch.save(_only_members(signatures, "hash", met).join(met, "hash", "left_semi").groupBy("line_key").agg(
+        F.sort_array(F.collect_set("hash")).alias("hashes"), F.max("short").alias("short")), "known")
     couples = F.flatten(F.transform("hashes", lambda x: F.transform(F.filter("hashes", lambda y: y > x),
                                                                     lambda y: F.xxhash64(x, y))))
     single = F.when(F.col("short"), F.col("hashes")).otherwise(F.array().cast("array<bigint>"))
     members = scratch.save(known.select("line_key", F.explode(F.concat(couples, single)).alias("bucket")), "members")
     hubs = members.groupBy("bucket").agg(F.min("line_key").alias("hub"), F.max("line_key").alias("high")).where("hub != high")
-    return scratch.save(members.join(hubs.drop("high"), "bucket"), "shared")
+    return scratch.save(members.join(hubs.drop("high"), "bucket"), "shared"), known
+
 
+def _across_components(shared: DataFrame, known: DataFrame, sizes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs of lines from one bucket that are in different components and near enough in size to be alike.
 
-def _across_components(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of lines from one bucket that are in different components."""
+    Lines that meet in many buckets are paired in one: that of their two smallest common
+    hashes, or of the only one.
+    """
     labelled = (shared.join(components.withColumnRenamed("node", "line_key"), "line_key", "left")
                 .select("bucket", "line_key", F.coalesce("component", "line_key").alias("component")))
     split = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("bucket"))
-    rest = labelled.join(split, "bucket")
-    one, two = (rest.select("bucket", F.col("line_key").alias(f"line_{side}"), F.col("component").alias(f"component_{side}"))
-                for side in "ab")
-    met = one.join(two, "bucket").where("component_a < component_b")
+    rest = labelled.join(split, "bucket").join(known.select("line_key", "hashes"), "line_key").join(sizes, "line_key")
+    one, two = (rest.select(*[F.col(c).alias(f"{c}_{side}") for c in ("bucket", "component", "size", "hashes")],
+                            F.col("line_key").alias(f"line_{side}")) for side in "ab")
+    first_bucket = F.exists(F.array(F.array_intersect("hashes_a", "hashes_b")), lambda common: F.col("bucket_a") == F.when(
+        F.size(common) > 1, F.xxhash64(F.get(common, F.lit(0)), F.get(common, F.lit(1)))).otherwise(F.get(common, F.lit(0))))
+    near = F.lit(100) * F.least("size_a", "size_b") >= F.lit(percent) * F.greatest("size_a", "size_b")
+    met = one.join(two, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("component_a") < F.col("component_b")) & near & first_bucket)
     return met.select(F.least("line_a", "line_b").alias("a"), F.greatest("line_a", "line_b").alias("b")).distinct()
 
 
@@ -131,14 +141,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_chars: int = 20) ->
              .withColumn("line", F.trim("line")).where(F.length("line") >= least_chars)
              .withColumn("line_key", F.xxhash64("line")))
     signatures = scratch.save(_signatures(lines), "signatures")
-    shared = _shared_buckets(signatures, scratch)
+    shared, known = _shared_buckets(signatures, scratch)
     keys = shared.select("line_key").distinct()
     texts = scratch.save(_only_members(lines.select("line_key", "line"), "line_key", keys).join(keys, "line_key", "left_semi")
-                         .groupBy("line_key").agg(F.first("line").alias("line")), "texts")
+                         .groupBy("line_key").agg(F.first("line").alias("line"))
+                         .withColumn("size", F.size(_shingle_set(F.col("line")))), "texts")
     to_hubs = shared.select(F.col("line_key").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
     links = scratch.save(_confirmed(to_hubs, texts, percent), "confirmed")
     components = connected_components(links, scratch)
-    more = scratch.save(_confirmed(_across_components(shared, components), texts, percent), "confirmed")
+    more = scratch.save(_confirmed(_across_components(shared, known, texts.select("line_key", "size"), components, percent),
+                                   texts, percent), "confirmed")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more), scratch)
 
