@@ -1,14 +1,17 @@
 """Fuzzy line deduplication with column expressions only.
 
-Every character shingle of a line is hashed, and the smallest hashes are the line's
-MinHash signature.  Every two of them are a bucket, so lines that share four fifths of
-their shingles meet almost surely.  Pairs from a bucket are confirmed on all their
-shingles, a distributed union-find joins them into components, and of each component one
-line stays: the first by document id and line number.
+Lines are compared by their distinct shingles of five characters, so that an edited word
+costs a line only the few shingles around it.  A line's MinHash registers are the smallest
+values of its shingles under different hash functions; lines that agree in all registers
+of a band share a bucket.  Pairs from a bucket are confirmed on all their shingles, a
+distributed union-find joins them into components, and of each component one line stays:
+the first by document id and line number.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +19,18 @@ from tunefold.llm.components import connected_components
 from tunefold.llm.storage import Scratch
 
 #: Characters of a shingle; a shorter line is one shingle.
-SHINGLE_CHARS = 16
-#: Expected hashes in a line's signature.
-SIGNATURE = 8
+SHINGLE_CHARS = 5
+#: Registers lie in a table of so many rows and columns; a band takes one of every row.
+ROWS, COLUMNS = 5, 8
+#: Three bands start at each column and move on by 0, 1 or 2 columns a row, so they overlap little.
+#: Of pairs just at 80 %, about one in four hundred shares no bucket.
+BANDS = [[row * COLUMNS + (column + step * row) % COLUMNS for row in range(ROWS)] for step in range(3) for column in range(COLUMNS)]
 #: Bits of the membership bitmap that is sent to all tasks: 8 MB, whatever the input.
 BITMAP_BITS = 1 << 26
 
 _WIDTH = 2 * SHINGLE_CHARS  # bytes in UTF-16, where a shingle is found without counting characters from the start
+_MASK = (1 << 31) - 1
+_FACTORS = [random.Random(i).getrandbits(31) | 1 for i in range(ROWS * COLUMNS)]
 
 
 def _places(encoded: Column) -> Column:
@@ -31,18 +39,21 @@ def _places(encoded: Column) -> Column:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``(line_key, hash, short)``: each line's smallest shingle hashes, about :data:`SIGNATURE` of them.
+    """``(line_key, buckets)`` of every distinct line: one bucket for each of :data:`BANDS`.
 
-    Shingles are exploded and filtered in one generated loop; only the kept ones become rows.
+    Shingles are exploded and reduced to the registers in one generated loop.  The lines are
+    dealt out by their key before, so neither shingles nor registers are moved.
     """
     encoded, at = F.col("encoded"), F.col("at")
-    shingles = lines.select("line_key", F.encode("line", "UTF-16BE").alias("encoded")).select(
-        "line_key", "encoded", F.explode(_places(encoded)).alias("at"))
-    count = F.greatest((F.octet_length(encoded) - F.lit(_WIDTH)) / 2 + 1, F.lit(1.0))
-    most = F.lit(-2.0 ** 63) + F.least(F.lit(1.0), F.lit(float(SIGNATURE)) / count) * F.lit(2.0 ** 64)
-    hashed = F.xxhash64(F.substring(encoded, at, F.lit(_WIDTH)))
-    return shingles.where(hashed <= most.cast("bigint")).select(
-        "line_key", hashed.alias("hash"), (count < 2 * SIGNATURE).alias("short"))
+    distinct = lines.groupBy("line_key").agg(F.first("line").alias("line"))
+    hashed = (distinct.select("line_key", F.encode("line", "UTF-16BE").alias("encoded"))
+              .select("line_key", "encoded", F.explode(_places(encoded)).alias("at"))
+              .select("line_key", F.xxhash64(F.substring(encoded, at, F.lit(_WIDTH))).bitwiseAND(F.lit(_MASK)).alias("hash")))
+    # an odd factor below 2 ** 31 permutes the numbers below 2 ** 31, and the product fits a long
+    registers = hashed.groupBy("line_key").agg(*[
+        F.min((F.col("hash") * F.lit(factor)).bitwiseAND(F.lit(_MASK))).alias(f"r{i}") for i, factor in enumerate(_FACTORS)])
+    return registers.select("line_key", F.array(*[
+        F.xxhash64(F.lit(k), *[F.col(f"r{i}") for i in band]) for k, band in enumerate(BANDS)]).alias("buckets"))
 
 
 def _shingle_set(line: Column) -> Column:
@@ -85,43 +96,27 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.where(F.exists(F.array(sets), alike)).select("a", "b")
 
 
-def _shared_buckets(signatures: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """``(bucket, hub, line_key)`` for buckets with different lines, and ``(line_key, hashes, short)``.
+def _shared_buckets(signatures: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(bucket, line_key, hub)`` for buckets with several lines; the hub is the smallest line key of a bucket."""
+    members = signatures.select("line_key", F.explode("buckets").alias("bucket"))
+    met = scratch.save(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("bucket"), "met")
+    members = scratch.save(_only_members(members, "bucket", met).join(met, "bucket", "left_semi"), "members")
+    return scratch.save(members.join(members.groupBy("bucket").agg(F.min("line_key").alias("hub")), "bucket"), "shared")
 
-    The hub is a bucket's smallest line key; ``hashes`` are those of a line's signature
-    that another line has too, in order.
 
-    A bucket is a pair of hashes from one signature, so a phrase that very many lines
-    contain brings none of them together by itself.  Short lines, which have few
-    shingles, also meet in single hashes.
-    """
-    met = scratch.save(signatures.groupBy("hash").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
-                       .where("low != high").select("hash"), "hashes")
-    known = scratch.save(_only_members(signatures, "hash", met).join(met, "hash", "left_semi").groupBy("line_key").agg(
-        F.sort_array(F.collect_set("hash")).alias("hashes"), F.max("short").alias("short")), "known")
-    couples = F.flatten(F.transform("hashes", lambda x: F.transform(F.filter("hashes", lambda y: y > x),
-                                                                    lambda y: F.xxhash64(x, y))))
-    single = F.when(F.col("short"), F.col("hashes")).otherwise(F.array().cast("array<bigint>"))
-    members = scratch.save(known.select("line_key", F.explode(F.concat(couples, single)).alias("bucket")), "members")
-    hubs = members.groupBy("bucket").agg(F.min("line_key").alias("hub"), F.max("line_key").alias("high")).where("hub != high")
-    return scratch.save(members.join(hubs.drop("high"), "bucket"), "shared"), known
-
-
-def _across_components(shared: DataFrame, known: DataFrame, sizes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _across_components(shared: DataFrame, signatures: DataFrame, sizes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of lines from one bucket that are in different components and near enough in size to be alike.
 
-    Lines that meet in many buckets are paired in one: that of their two smallest common
-    hashes, or of the only one.
+    Lines that meet in many buckets are paired in the first of them.
     """
     labelled = (shared.join(components.withColumnRenamed("node", "line_key"), "line_key", "left")
                 .select("bucket", "line_key", F.coalesce("component", "line_key").alias("component")))
     split = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("bucket"))
-    rest = labelled.join(split, "bucket").join(known.select("line_key", "hashes"), "line_key").join(sizes, "line_key")
-    one, two = (rest.select(*[F.col(c).alias(f"{c}_{side}") for c in ("bucket", "component", "size", "hashes")],
+    rest = labelled.join(split, "bucket").join(signatures, "line_key").join(sizes, "line_key")
+    one, two = (rest.select(*[F.col(c).alias(f"{c}_{side}") for c in ("bucket", "component", "size", "buckets")],
                             F.col("line_key").alias(f"line_{side}")) for side in "ab")
-    first_bucket = F.exists(F.array(F.array_intersect("hashes_a", "hashes_b")), lambda common: F.col("bucket_a") == F.when(
-        F.size(common) > 1, F.xxhash64(F.get(common, F.lit(0)), F.get(common, F.lit(1)))).otherwise(F.get(common, F.lit(0))))
+    first_bucket = F.col("bucket_a") == F.get(F.array_intersect("buckets_a", "buckets_b"), F.lit(0))
     near = F.lit(100) * F.least("size_a", "size_b") >= F.lit(percent) * F.greatest("size_a", "size_b")
     met = one.join(two, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("component_a") < F.col("component_b")) & near & first_bucket)
     return met.select(F.least("line_a", "line_b").alias("a"), F.greatest("line_a", "line_b").alias("b")).distinct()
@@ -141,7 +136,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_chars: int = 20) ->
              .withColumn("line", F.trim("line")).where(F.length("line") >= least_chars)
              .withColumn("line_key", F.xxhash64("line")))
     signatures = scratch.save(_signatures(lines), "signatures")
-    shared, known = _shared_buckets(signatures, scratch)
+    shared = _shared_buckets(signatures, scratch)
     keys = shared.select("line_key").distinct()
     texts = scratch.save(_only_members(lines.select("line_key", "line"), "line_key", keys).join(keys, "line_key", "left_semi")
                          .groupBy("line_key").agg(F.first("line").alias("line"))
@@ -149,7 +144,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_chars: int = 20) ->
     to_hubs = shared.select(F.col("line_key").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
     links = scratch.save(_confirmed(to_hubs, texts, percent), "confirmed")
     components = connected_components(links, scratch)
-    more = scratch.save(_confirmed(_across_components(shared, known, texts.select("line_key", "size"), components, percent),
+    more = scratch.save(_confirmed(_across_components(shared, signatures, texts.select("line_key", "size"), components, percent),
                                    texts, percent), "confirmed")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more), scratch)
