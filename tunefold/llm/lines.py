@@ -126,19 +126,21 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_chars: int = 20) ->
     """``(doc_id, row_key, line_no, component)`` of all lines that are not the first of their component.
 
     ``row_key`` is the hash of a row's id and text.  Lines are compared without the blanks
-    around them.  Lines shorter than ``least_chars`` are too plain to be copies and are
-    never listed; nor are those of null texts.  Rows with equal id and text count as one
-    document.  Null ids come last, so their lines are listed before others.
+    around them.  Lines shorter than ``least_chars`` are too plain to be compared by their
+    shingles and repeat only lines that are equal.  Blank lines, which part paragraphs, and
+    null texts are never listed.  Rows with equal id and text count as one document.  Null
+    ids come last, so their lines are listed before others.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     lines = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"),
                          F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .withColumn("line", F.trim("line")).where(F.length("line") >= least_chars)
+             .withColumn("line", F.trim("line")).where(F.col("line").rlike(r"\S"))
              .withColumn("line_key", F.xxhash64("line")))
-    signatures = scratch.save(_signatures(lines), "signatures")
+    compared = lines.where(F.length("line") >= least_chars).select("line_key", "line")
+    signatures = scratch.save(_signatures(compared), "signatures")
     shared = _shared_buckets(signatures, scratch)
     keys = shared.select("line_key").distinct()
-    texts = scratch.save(_only_members(lines.select("line_key", "line"), "line_key", keys).join(keys, "line_key", "left_semi")
+    texts = scratch.save(_only_members(compared, "line_key", keys).join(keys, "line_key", "left_semi")
                          .groupBy("line_key").agg(F.first("line").alias("line"))
                          .withColumn("size", F.size(_shingle_set(F.col("line")))), "texts")
     to_hubs = shared.select(F.col("line_key").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
