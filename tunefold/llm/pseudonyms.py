@@ -51,20 +51,21 @@ def _digits(value: Column, width: int, key: str, kind: str) -> Column:
     return F.lpad(permute(value.cast("bigint"), 10 ** (width - width // 2), right, key, kind).cast("string"), width, "0")
 
 
+def _valid_card(digits: Column) -> Column:
+    return F.call_function("luhn_check", digits)
+
+
 def _check_digit(body: Column) -> Column:
-    return F.get(F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(body, d.cast("string")))), 0)
+    return F.get(F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: _valid_card(F.concat(body, d.cast("string")))), 0)
 
 
 def _card(found: Column, key: str) -> Column:
-    """All digits but the last are permuted; the last keeps its distance from the right check digit.
-
-    So a valid number becomes a valid one, and an invalid one stays invalid.
-    """
-    body, last = F.substr(found, F.lit(1), F.length(found) - 1), F.right(found, F.lit(1)).cast("int")
+    """A number with a right check digit becomes another such number; others are no cards and stay."""
+    body = F.substr(found, F.lit(1), F.length(found) - 1)
     moved = F.coalesce(*[F.when(F.length(found) == n, _digits(body, n - 1, key, f"card{n}")) for n in range(13, 20)])
     # bound to a variable, as it is read more than once
-    return F.get(F.transform(F.array(moved), lambda m: F.concat(
-        m, F.pmod(_check_digit(m) + last - _check_digit(body), F.lit(10)).cast("string"))), 0)
+    card = F.get(F.transform(F.array(moved), lambda m: F.concat(m, _check_digit(m).cast("string"))), 0)
+    return F.when(_valid_card(found), card).otherwise(found)
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -101,11 +102,17 @@ def _pseudonym(found: Column, key: str) -> Column:
             .otherwise(_card(found, key)))
 
 
+def _is_personal(found: Column) -> Column:
+    """Whether a match counts: long runs of digits do only as card numbers."""
+    return ~found.rlike(r"^\d+$") | _valid_card(found)
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced, and ``n_replaced``, how many values that were.
 
     The same ``key`` gives the same pseudonyms everywhere.  Dates that are no calendar day,
-    or lie outside the permuted range, stay.  A null text stays null; repeated rows get
+    or lie outside the permuted range, stay; so do long numbers without a right check digit,
+    such as time stamps, which don't count in ``n_replaced``.  A null text stays null; repeated rows get
     equal results; a column ``n_replaced`` of the input is replaced.
     """
     text = F.col("text")
@@ -115,4 +122,4 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
         gap, F.when(found.isNull(), F.lit("")).otherwise(_pseudonym(found, key))))
     replaced = F.when(F.col("_personal").isNull(), text).otherwise(F.array_join(pieces, ""))
     columns = [replaced.alias(c) if c == "text" else marked[c] for c in docs.columns if c != "n_replaced"]
-    return marked.select(*columns, F.coalesce(F.size("_personal"), F.lit(0)).alias("n_replaced"))
+    return marked.select(*columns, F.coalesce(F.size(F.filter("_personal", _is_personal)), F.lit(0)).alias("n_replaced"))
