@@ -1,14 +1,17 @@
 """Replace personal data in texts by pseudonyms of the same format.
 
-Card numbers, phone numbers, network addresses and dates are checked, turned into numbers
-and permuted by a keyed Feistel network over exactly the values their format allows.  The
-permutation is one to one, so equal values stay equal, and different ones different, in
-all documents, and the result is again a valid value.  Names in mail addresses have no fixed
-format and become keyed digests.  Only column expressions are used.
+Card numbers, phone numbers, network addresses and dates in figures are checked, turned
+into numbers and permuted by a keyed Feistel network over exactly the values their format
+allows.  The permutation is one to one, so equal values stay equal, and different ones
+different, in all documents, and the result is again a valid value.  Blanks and marks
+between digits stay where they are.  Names in mail addresses have no fixed format and
+become keyed digests.  Only column expressions are used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +19,25 @@ ROUNDS = 8
 #: Days that dates are permuted among: 300 times 300 of them from this one on.
 FIRST_DAY, DAY_SIDE = "1880-01-01", 300
 
+#: Country codes of phone numbers; those not listed have three digits.
+COUNTRY = r"^\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Dates with the year first or last, and any one mark between their parts.
+DATES = (r"\d{4}(?<ymd>[-/.])\d{1,2}\k<ymd>\d{1,2}", r"\d{1,2}(?<dmy>[-/.])\d{1,2}\k<dmy>\d{4}")
+ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+
 #: What may be personal data, in the order in which the kinds are tried at a place.
 PATTERNS = (
     r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    r"\+\d{1,3} \(\d{3}\) \d{3}-\d{4}",
+    # with a country code: 8 to 15 digits
+    r"\+\d(?:(?: ?\(|\) ?|[ ./-])?\d){7,14}(?!\d)",
     r"(?<!\d)\d{13,19}(?!\d)",
-    r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
-    r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
+    # cards in groups of 4-4-4-4, with up to three digits more, 4-6-5 or 4-6-4
+    r"(?<!\d)\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}(?:\k<gap>\d{1,3})?|\d{6}\k<gap>\d{4,5})(?!\d)",
+    *[rf"(?<![\d-])(?<!\d[/.]){date}(?![\d-])(?![/.]\d)" for date in DATES],
+    rf"(?<![\d.]){ADDRESS}(?!\d|\.\d)",
+    # without one: area code and seven digits, or a leading zero and 8 to 10 digits in groups
+    r"(?<!\d)(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)",
+    r"(?<![\d.,])(?=\(?0(?:[ ()/.-]{0,2}\d){8,10}(?!\d))(?:\(0\d{1,4}\) ?|0\d{1,4}[ /.-])\d{2,8}(?:[ .-]\d{2,4}){0,3}(?!\d)",
 )
 PERSONAL = "|".join(PATTERNS)
 
@@ -59,20 +74,58 @@ def _check_digit(body: Column) -> Column:
     return F.get(F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: _valid_card(F.concat(body, d.cast("string")))), 0)
 
 
+def _only_digits(found: Column) -> Column:
+    return F.regexp_replace(found, r"\D", "")
+
+
+def _put_back(found: Column, digits: Column) -> Column:
+    """``found`` with its digits replaced, one by one, by ``digits``."""
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
+
+    def following(done: Column, c: Column) -> Column:
+        digit = c.rlike(r"\d")
+        return F.struct(F.concat(done["text"], F.when(digit, F.substr(digits, done["at"], F.lit(1))).otherwise(c)).alias("text"),
+                        (done["at"] + digit.cast("int")).alias("at"))
+
+    return F.aggregate(F.split(found, ""), start, following, lambda done: done["text"])
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is read."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _card_digits(found: Column) -> Column:
+    """The card number in a match, or null; digits after a grouped number of 16 may be something else."""
+    digits = _only_digits(found)
+    return (F.when(_valid_card(digits), digits)
+            .when(found.rlike(r"^(?:\d{4}[ -]){4}") & _valid_card(F.left(digits, F.lit(16))), F.left(digits, F.lit(16))))
+
+
 def _card(found: Column, key: str) -> Column:
     """A number with a right check digit becomes another such number; others are no cards and stay."""
-    body = F.substr(found, F.lit(1), F.length(found) - 1)
-    moved = F.coalesce(*[F.when(F.length(found) == n, _digits(body, n - 1, key, f"card{n}")) for n in range(13, 20)])
-    # bound to a variable, as it is read more than once
-    card = F.get(F.transform(F.array(moved), lambda m: F.concat(m, _check_digit(m).cast("string"))), 0)
-    return F.when(_valid_card(found), card).otherwise(found)
+
+    def moved(card: Column) -> Column:
+        body = F.substr(card, F.lit(1), F.length(card) - 1)
+        digits = F.coalesce(*[F.when(F.length(card) == n, _digits(body, n - 1, key, f"card{n}")) for n in range(13, 20)])
+        return _bound(digits, lambda m: F.concat(m, _check_digit(m).cast("string")))
+
+    def replaced(card: Column) -> Column:
+        rest = F.substr(_only_digits(found), F.length(card) + 1)
+        return F.when(card.isNull(), found).otherwise(_bound(F.concat(moved(card), rest), lambda digits: F.when(
+            found.rlike(r"\D"), _put_back(found, digits)).otherwise(digits)))
+
+    return _bound(_card_digits(found), replaced)
 
 
 def _phone(found: Column, key: str) -> Column:
-    """The country code stays; the ten digits after it are permuted."""
-    digits = _digits(F.regexp_replace(F.substring_index(found, " ", -2), r"\D", ""), 10, key, "phone")
-    return F.concat(F.substring_index(found, " ", 1), F.lit(" ("), F.substring(digits, 1, 3), F.lit(") "),
-                    F.substring(digits, 4, 3), F.lit("-"), F.substring(digits, 7, 4))
+    """The country code, or the zero in its place, stays; the digits after it are permuted."""
+    digits = _only_digits(found)
+    code = F.when(found.startswith("+"), F.regexp_extract(F.concat(F.lit("+"), digits), COUNTRY, 1)).otherwise(
+        F.regexp_extract(digits, "^0?", 0))
+    rest = F.substr(digits, F.length(code) + 1)
+    moved = F.coalesce(*[F.when(F.length(rest) == n, _digits(rest, n, key, f"phone{n}")) for n in range(5, 15)])
+    return _bound(F.concat(code, moved), lambda m: _put_back(found, m))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -84,10 +137,30 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    """A day of the calendar within the permuted range; other strings stay."""
-    day = F.datediff(F.try_to_timestamp(found, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
-    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(day.cast("bigint"), DAY_SIDE, DAY_SIDE, key, "date").cast("int"))
-    return F.when(day.between(0, DAY_SIDE * DAY_SIDE - 1), F.date_format(moved, "yyyy-MM-dd")).otherwise(found)
+    """A day of the calendar within the permuted range, in the order it was written in; other strings stay.
+
+    With the year last the day is taken to be first, or the month where only that is a date.
+    """
+    parts, mark = F.split(found, "[-/.]"), F.regexp_extract(found, "[-/.]", 0)
+    year_first = F.length(parts[0]) == 4
+
+    def day(*order: int) -> Column:
+        text = F.concat_ws("-", *[parts[i] for i in order])
+        return F.datediff(F.try_to_timestamp(text, F.lit("yyyy-M-d")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+
+    def written(moved: Column) -> Column:
+        width = F.when(F.length(found) == 10, 2).otherwise(1)
+        year, month, of_month = F.year(moved).cast("string"), F.month(moved).cast("string"), F.dayofmonth(moved).cast("string")
+        month, of_month = (F.lpad(part, F.greatest(width, F.length(part)), F.lit("0")) for part in (month, of_month))
+        return (F.when(year_first, F.concat(year, mark, month, mark, of_month))
+                .when(day(2, 1, 0).isNotNull(), F.concat(of_month, mark, month, mark, year))
+                .otherwise(F.concat(month, mark, of_month, mark, year)))
+
+    def replaced(number: Column) -> Column:
+        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(number.cast("bigint"), DAY_SIDE, DAY_SIDE, key, "date").cast("int"))
+        return F.when(number.between(0, DAY_SIDE * DAY_SIDE - 1), _bound(moved, written)).otherwise(found)
+
+    return _bound(F.when(year_first, day(0, 1, 2)).otherwise(F.coalesce(day(2, 1, 0), day(2, 0, 1))), replaced)
 
 
 def _mail(found: Column, key: str) -> Column:
@@ -96,15 +169,19 @@ def _mail(found: Column, key: str) -> Column:
     return F.concat(F.lit("user-"), F.substring(digest, 1, 16), F.lit("@example.invalid"))
 
 
+def _may_be_card(found: Column) -> Column:
+    return found.rlike(r"^(?:\d{13,19}|\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}.*|\d{6}[ -]\d{4,5}))$")
+
+
 def _pseudonym(found: Column, key: str) -> Column:
     return (F.when(found.contains("@"), _mail(found, key)).when(found.startswith("+"), _phone(found, key))
-            .when(found.contains("."), _address(found, key)).when(found.contains("-"), _date(found, key))
-            .otherwise(_card(found, key)))
+            .when(_may_be_card(found), _card(found, key)).when(found.rlike(f"^(?:{'|'.join(DATES)})$"), _date(found, key))
+            .when(found.rlike(f"^{ADDRESS}$"), _address(found, key)).otherwise(_phone(found, key)))
 
 
 def _is_personal(found: Column) -> Column:
-    """Whether a match counts: long runs of digits do only as card numbers."""
-    return ~found.rlike(r"^\d+$") | _valid_card(found)
+    """Whether a match counts: what may be a card does only with a right check digit."""
+    return ~_may_be_card(found) | _card_digits(found).isNotNull()
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
