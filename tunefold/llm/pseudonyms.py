@@ -39,7 +39,8 @@ PATTERNS = (
     r"(?<!\d)(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)",
     r"(?<![\d.,])(?=\(?0(?:[ ()/.-]{0,2}\d){8,10}(?!\d))(?:\(0\d{1,4}\) ?|0\d{1,4}[ /.-])\d{2,8}(?:[ .-]\d{2,4}){0,3}(?!\d)",
 )
-PERSONAL = "|".join(PATTERNS)
+#: All but mail addresses start with a digit, a plus or a bracket, so other places are passed over at once.
+PERSONAL = rf"{PATTERNS[0]}|(?=[\d+(])(?:{'|'.join(PATTERNS[1:])})"
 
 
 def permute(value: Column, left: int, right: int, key: str, kind: str) -> Column:
