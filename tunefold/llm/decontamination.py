@@ -58,14 +58,17 @@ def closest_end(pattern: str, text: str) -> int:
 
 
 class ItemMatcher:
-    """All pieces of a set of items in one automaton."""
+    """All pieces of a set of items in one automaton.
+
+    An item with spaces around it must occur unchanged, as whole words.
+    """
 
     def __init__(self, items: list[tuple[int | None, str]], edit_rate: float):
         self.items = []
         self.pieces = ahocorasick.Automaton()
         starts: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            budget = int(len(text) * edit_rate)
+            budget = 0 if text.startswith(" ") else int(len(text) * edit_rate)
             bounds = [len(text) * k // (budget + 1) for k in range(budget + 2)]
             for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
                 starts.setdefault(text[begin:end], []).append((len(self.items), begin))
@@ -81,6 +84,7 @@ class ItemMatcher:
         checked = set()
         if not self.items:
             return found
+        text = f" {text} "
         for end, (length, places) in self.pieces.iter(text):
             for k, begin in places:
                 _, item, budget = self.items[k]
@@ -100,21 +104,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
     """``(doc_id, item_id, edits, budget)``: each document that holds a benchmark item, once per item.
 
     Texts are compared in lower case with white space and marks as single spaces; an item
-    may differ in ``edit_rate`` of its characters.  Items shorter than ``least_chars``, null
-    and empty ones among them, are too common as plain language to mean anything and match
-    nothing.  A null text matches nothing.  Repeated documents and items give repeated rows.
+    may differ in ``edit_rate`` of its characters.  Items shorter than ``least_chars`` must
+    occur unchanged, as whole words.  Null texts and items without words match nothing.  Repeated documents and items give repeated rows.
 
     Workers hold the items of one block, whose size is bounded; a larger benchmark is
     matched in several blocks, each against all documents.
     """
-    usable = benchmark.select("item_id", "text").where(F.length("text") >= least_chars)
+    usable = benchmark.select("item_id", "text").where(F.length("text") > 0)
     total = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // block_chars + 1
     found = None
     for block in range(blocks):
         part = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         items = [(row.item_id, normalize(row.text)) for row in part.toLocalIterator()]
-        rows = _match(docs, [item for item in items if len(item[1]) >= least_chars], edit_rate)
+        rows = _match(docs, [(i, text if len(text) >= least_chars else f" {text} ") for i, text in items if text], edit_rate)
         found = rows if found is None else found.unionByName(rows)
     return found
 
