@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunefold.llm import decontamination, embeddings, lines, near_duplicates, packing, pseudonyms, quality, secrets, sharding, warc
+from tunefold.llm import decontamination, embeddings, lines, near_duplicates, packing, pseudonyms, quality, secrets, sharding, toxicity, warc
 from tunefold.session import work_folder
 from tunefold.sources.tables import read_table
 
@@ -77,3 +77,14 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = quality.score_quality(docs, quality.fit_quality(docs, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document with a model that has not seen a fifth of the labels, picked by id."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    costs = toxicity.character_costs(toxicity.count_characters(docs))
+    scores = toxicity.score_toxicity(docs, costs, toxicity.fit_toxicity(docs, labels, costs))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -51,10 +51,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def token_hashes(texts: pa.Array, kinds: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def token_hashes(texts: pa.Array, kinds: np.ndarray, fold_case: bool = False,
+                 first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Token hashes of all texts in order, and where each text's tokens begin (one bound more than texts).
 
-    A null text has no tokens.  ``fold_case`` treats A-Z as a-z.
+    A null text has no tokens.  ``fold_case`` treats A-Z as a-z.  With ``first_bytes`` only
+    the beginning of each token counts.
     """
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -71,6 +73,8 @@ def token_hashes(texts: pa.Array, kinds: np.ndarray, fold_case: bool = False) ->
     starts, ends = cuts[:-1], cuts[1:]
     inside = kind[starts] > 0
     starts, ends = starts[inside], ends[inside]
+    if first_bytes is not None:
+        ends = np.minimum(ends, starts + first_bytes)
     power, inverse = _power_tables(size)
     prefix = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum((_FOLDED if fold_case else _BYTES)[data] * power[:size], out=prefix[1:])
