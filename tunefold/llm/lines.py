@@ -1,4 +1,4 @@
-"""Fuzzy line deduplication with column expressions only.
+"""Fuzzy line deduplication.
 
 Lines are compared by their distinct shingles of five characters, so that an edited word
 costs a line only the few shingles around it.  A line's MinHash registers are the smallest
@@ -11,58 +11,68 @@ the first by document id and line number.
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunefold.llm.components import connected_components
 from tunefold.llm.storage import Scratch
+from tunefold.llm.tokens import mix, text_blocks
 
 #: Characters of a shingle; a shorter line is one shingle.
 SHINGLE_CHARS = 5
-#: Registers lie in a table of so many rows and columns; a band takes one of every row.
-ROWS, COLUMNS = 5, 8
-#: Three bands start at each column and move on by 0, 1 or 2 columns a row, so they overlap little.
-#: Of pairs just at 80 %, about one in four hundred shares no bucket.
-BANDS = [[row * COLUMNS + (column + step * row) % COLUMNS for row in range(ROWS)] for step in range(3) for column in range(COLUMNS)]
+#: Registers lie in a square table; a band takes one of every row.  The side is a prime.
+SIDE = 5
+#: From each column, bands start in every slope, so two of them share one register at most.
+#: Of pairs just at 80 %, about one in two hundred shares no bucket; at 85 %, one in a thousand.
+BANDS = [[row * SIDE + (column + slope * row) % SIDE for row in range(SIDE)] for slope in range(SIDE) for column in range(SIDE)]
+#: Registers that alike lines have in common at least; one pair in ten thousand just at 80 % has fewer.
+LEAST_EQUAL = 12
 #: Bits of the membership bitmap that is sent to all tasks: 8 MB, whatever the input.
 BITMAP_BITS = 1 << 26
 
-_WIDTH = 2 * SHINGLE_CHARS  # bytes in UTF-16, where a shingle is found without counting characters from the start
-_MASK = (1 << 31) - 1
-_FACTORS = [random.Random(i).getrandbits(31) | 1 for i in range(ROWS * COLUMNS)]
+_FACTORS = [random.Random(i).getrandbits(32) | 1 for i in range(SIDE * SIDE)]
+_REGISTERS = [f"r{i}" for i in range(SIDE * SIDE)]
 
 
-def _places(encoded: Column) -> Column:
-    """Where the shingles of a line in UTF-16 begin."""
-    return F.sequence(F.lit(1), F.greatest(F.octet_length(encoded) - F.lit(_WIDTH - 1), F.lit(1)), F.lit(2))
+def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all shingles of some lines in one array, and where each line's begin and end in it."""
+    gap = "\n" * SHINGLE_CHARS  # a short line's only shingle reaches into it
+    codes = np.frombuffer((gap.join(lines.to_pylist()) + gap).encode("utf-32-le"), np.uint32)
+    lengths = pc.utf8_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
+    begins = np.cumsum(lengths + SHINGLE_CHARS) - lengths - SHINGLE_CHARS
+    hashes = np.zeros(len(codes) - SHINGLE_CHARS + 1, np.uint64)
+    for k in range(SHINGLE_CHARS):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[k:k + len(hashes)]
+    return mix(hashes), begins, begins + np.maximum(lengths - SHINGLE_CHARS + 1, 1)
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``line_key`` and the registers of every line."""
+    for batch in batches:
+        for block in text_blocks(batch, "line"):
+            hashes, begins, ends = _shingles(block.column("line"))
+            short = (hashes >> np.uint64(32)).astype(np.uint32)
+            cuts = np.stack([begins, ends], axis=1).ravel()
+            # an odd factor permutes the numbers below 2 ** 32
+            least = [np.minimum.reduceat(short * np.uint32(factor), cuts)[::2].view(np.int32) for factor in _FACTORS]
+            yield pa.RecordBatch.from_arrays([block.column("line_key"), *[pa.array(r) for r in least]], ["line_key", *_REGISTERS])
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``(line_key, buckets)`` of every distinct line: one bucket for each of :data:`BANDS`.
+    """``line_key`` and registers of every distinct line.  Copies of a line have equal registers and meet as one row."""
+    signed = lines.select("line_key", "line").mapInArrow(_sign, ", ".join(["line_key bigint", *[f"{r} int" for r in _REGISTERS]]))
+    return signed.groupBy("line_key").agg(*[F.min(r).alias(r) for r in _REGISTERS])
 
-    Shingles are exploded and reduced to the registers in one generated loop.  The lines are
-    dealt out by their key before, so neither shingles nor registers are moved.
-    """
-    encoded, at = F.col("encoded"), F.col("at")
-    distinct = lines.groupBy("line_key").agg(F.first("line").alias("line"))
-    hashed = (distinct.select("line_key", F.encode("line", "UTF-16BE").alias("encoded"))
-              .select("line_key", "encoded", F.explode(_places(encoded)).alias("at"))
-              .select("line_key", F.xxhash64(F.substring(encoded, at, F.lit(_WIDTH))).bitwiseAND(F.lit(_MASK)).alias("hash")))
-    # an odd factor below 2 ** 31 permutes the numbers below 2 ** 31, and the product fits a long
-    registers = hashed.groupBy("line_key").agg(*[
-        F.min((F.col("hash") * F.lit(factor)).bitwiseAND(F.lit(_MASK))).alias(f"r{i}") for i, factor in enumerate(_FACTORS)])
-    return registers.select("line_key", F.array(*[
-        F.xxhash64(F.lit(k), *[F.col(f"r{i}") for i in band]) for k, band in enumerate(BANDS)]).alias("buckets"))
-
-
-def _shingle_set(line: Column) -> Column:
-    """All distinct shingle hashes of a line.
-
-    Binding the encoded line to a variable keeps it from being encoded for every shingle.
-    """
-    return F.array_distinct(F.flatten(F.transform(F.array(F.encode(line, "UTF-16BE")), lambda encoded: F.transform(
-        _places(encoded), lambda at: F.xxhash64(F.substring(encoded, at, F.lit(_WIDTH)))))))
+
+def _buckets(bands: range) -> Column:
+    """The buckets of a line in some of the :data:`BANDS`."""
+    return F.array(*[F.xxhash64(F.lit(k), *[F.col(f"r{i}") for i in BANDS[k]]) for k in bands])
 
 
 def _only_members(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
@@ -80,93 +90,119 @@ def _only_members(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
             .join(F.broadcast(bitmap), "part").where(marked).select(*rows.columns))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of lines that share at least ``percent`` of a hundred of their shingles.
+def _near(one: Column, two: Column) -> Column:
+    """Whether two lines may be alike by their registers, which agree as often as their shingles do."""
+    return reduce(Column.__add__, [(one[r] == two[r]).cast("int") for r in _REGISTERS]) >= LEAST_EQUAL
 
-    Shingles are made where a pair is judged: lines are shorter to move than their hashes.
-    """
+
+def _judge(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose lines share ``percent`` of a hundred of their distinct shingles."""
+    for batch in batches:
+        sets = []
+        for side in ("line_a", "line_b"):
+            sets.append([])
+            for block in text_blocks(batch, side):
+                hashes, begins, ends = _shingles(block.column(side))
+                sets[-1] += [np.unique(hashes[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+        common = np.array([len(np.intersect1d(one, two, assume_unique=True)) for one, two in zip(*sets, strict=True)], np.int64)
+        total = np.array([len(one) + len(two) for one, two in zip(*sets, strict=True)], np.int64) - common
+        yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * total))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of lines that are alike by all their shingles."""
     for side in "ab":
-        pairs = pairs.join(texts.select(F.col("line_key").alias(side), F.col("line").alias(f"line_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("line_key").alias(side), F.struct("line", "registers").alias(f"of_{side}")), side)
+    near = pairs.where(_near(F.col("of_a.registers"), F.col("of_b.registers")))
+    return near.select("a", "b", F.col("of_a.line").alias("line_a"), F.col("of_b.line").alias("line_b")).mapInArrow(
+        partial(_judge, percent=percent), "a bigint, b bigint")
 
-    def alike(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets["a"], sets["b"]))
-        return F.lit(100) * common >= F.lit(percent) * (F.size(sets["a"]) + F.size(sets["b"]) - common)
 
-    sets = F.struct(_shingle_set(F.col("line_a")).alias("a"), _shingle_set(F.col("line_b")).alias("b"))
-    return pairs.where(F.exists(F.array(sets), alike)).select("a", "b")
+def _met(signatures: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(bucket, low, high, lines)`` of every bucket with several lines: the smallest and largest of them, and how many.
 
+    Bands of one slope are taken at a time, which bounds what is on disk at once.
+    """
+    parts = []
+    for start in range(0, len(BANDS), SIDE):
+        members = signatures.select("line_key", F.explode(_buckets(range(start, start + SIDE))).alias("bucket"))
+        parts.append(scratch.save(members.groupBy("bucket").agg(
+            F.min("line_key").alias("low"), F.max("line_key").alias("high"), F.count(F.lit(1)).alias("lines")).where("lines > 1"), "met"))
+    return reduce(DataFrame.unionByName, parts)
 
-def _shared_buckets(signatures: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(bucket, line_key, hub)`` for buckets with several lines; the hub is the smallest line key of a bucket."""
-    members = signatures.select("line_key", F.explode("buckets").alias("bucket"))
-    met = scratch.save(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("bucket"), "met")
-    members = scratch.save(_only_members(members, "bucket", met).join(met, "bucket", "left_semi"), "members")
-    return scratch.save(members.join(members.groupBy("bucket").agg(F.min("line_key").alias("hub")), "bucket"), "shared")
 
+def _crowded(signatures: DataFrame, met: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(bucket, band, line_key, hub)`` for buckets with more than two lines; the hub is the smallest line key of a bucket."""
+    hubs = met.where("lines > 2").select("bucket", F.col("low").alias("hub"))
+    members = signatures.select("line_key", F.posexplode(_buckets(range(len(BANDS)))).alias("band", "bucket"))
+    return scratch.save(_only_members(members, "bucket", hubs).join(hubs, "bucket"), "crowded")
 
-def _across_components(shared: DataFrame, signatures: DataFrame, sizes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of lines from one bucket that are in different components and near enough in size to be alike.
+
+def _across_components(crowded: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of lines from one crowded bucket that are in different components and may be alike by their registers.
 
     Lines that meet in many buckets are paired in the first of them.
     """
-    labelled = (shared.join(components.withColumnRenamed("node", "line_key"), "line_key", "left")
-                .select("bucket", "line_key", F.coalesce("component", "line_key").alias("component")))
+    labelled = (crowded.join(components.withColumnRenamed("node", "line_key"), "line_key", "left")
+                .select("bucket", "band", "line_key", F.coalesce("component", "line_key").alias("component")))
     split = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("bucket"))
-    rest = labelled.join(split, "bucket").join(signatures, "line_key").join(sizes, "line_key")
-    one, two = (rest.select(*[F.col(c).alias(f"{c}_{side}") for c in ("bucket", "component", "size", "buckets")],
-                            F.col("line_key").alias(f"line_{side}")) for side in "ab")
-    first_bucket = F.col("bucket_a") == F.get(F.array_intersect("buckets_a", "buckets_b"), F.lit(0))
-    near = F.lit(100) * F.least("size_a", "size_b") >= F.lit(percent) * F.greatest("size_a", "size_b")
-    met = one.join(two, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("component_a") < F.col("component_b")) & near & first_bucket)
-    return met.select(F.least("line_a", "line_b").alias("a"), F.greatest("line_a", "line_b").alias("b")).distinct()
+    rest = labelled.join(split, "bucket").join(texts.select("line_key", "registers"), "line_key")
+    one, two = (rest.select(*[F.col(c).alias(f"{c}_{side}") for c in rest.columns]) for side in "ab")
+    met = one.join(two, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("component_a") < F.col("component_b"))
+                   & _near(F.col("registers_a"), F.col("registers_b")))
+    first = F.coalesce(*[F.when(reduce(Column.__and__, [F.col(f"registers_a.r{i}") == F.col(f"registers_b.r{i}") for i in band]), F.lit(k))
+                         for k, band in enumerate(BANDS)])
+    return met.where(first == F.col("band_a")).select(F.least("line_key_a", "line_key_b").alias("a"), F.greatest("line_key_a", "line_key_b").alias("b"))
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, least_chars: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``(doc_id, row_key, line_no, component)`` of all lines that are not the first of their component.
 
     ``row_key`` is the hash of a row's id and text.  Lines are compared without the blanks
-    around them.  Lines shorter than ``least_chars`` are too plain to be compared by their
-    shingles and repeat only lines that are equal.  Blank lines, which part paragraphs, and
-    null texts are never listed.  Rows with equal id and text count as one document.  Null
-    ids come last, so their lines are listed before others.
+    around them.  Blank lines, which part paragraphs, and null texts are never listed.
+    Rows with equal id and text count as one document.  Null ids come last, so their lines
+    are listed before others.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     lines = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"),
                          F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .withColumn("line", F.trim("line")).where(F.col("line").rlike(r"\S"))
              .withColumn("line_key", F.xxhash64("line")))
-    compared = lines.where(F.length("line") >= least_chars).select("line_key", "line")
-    signatures = scratch.save(_signatures(compared), "signatures")
-    shared = _shared_buckets(signatures, scratch)
-    keys = shared.select("line_key").distinct()
-    texts = scratch.save(_only_members(compared, "line_key", keys).join(keys, "line_key", "left_semi")
-                         .groupBy("line_key").agg(F.first("line").alias("line"))
-                         .withColumn("size", F.size(_shingle_set(F.col("line")))), "texts")
-    to_hubs = shared.select(F.col("line_key").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
+    signatures = scratch.save(_signatures(lines), "signatures")
+    met = _met(signatures, scratch)
+    crowded = _crowded(signatures, met, scratch)
+    to_hubs = scratch.save(
+        met.select(F.col("low").alias("a"), F.col("high").alias("b"))
+        .unionByName(crowded.where("line_key != hub").select(F.col("hub").alias("a"), F.col("line_key").alias("b"))).distinct(), "pairs")
+    keys = to_hubs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
+    registers = _only_members(signatures, "line_key", keys).select("line_key", F.struct(*_REGISTERS).alias("registers"))
+    texts = scratch.save(_only_members(lines.select("line_key", "line"), "line_key", keys).groupBy("line_key").agg(F.first("line").alias("line"))
+                         .join(registers, "line_key").join(keys, "line_key", "left_semi"), "texts")
     links = scratch.save(_confirmed(to_hubs, texts, percent), "confirmed")
     components = connected_components(links, scratch)
-    more = scratch.save(_confirmed(_across_components(shared, signatures, texts.select("line_key", "size"), components, percent),
-                                   texts, percent), "confirmed")
+    more = scratch.save(_confirmed(_across_components(crowded, texts, components), texts, percent), "confirmed")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more), scratch)
 
-    placed = (lines.select("doc_id", "row_key", "line_no", "line_key")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "line_no")
+    firsts = (lines.groupBy("line_key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines"))
               .join(components.withColumnRenamed("node", "line_key"), "line_key", "left")
               .withColumn("component", F.coalesce("component", "line_key")))
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "line_no")
-    first = placed.groupBy("component").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    return (placed.join(first, "component").where(place != F.col("first"))
+    repeated = firsts.groupBy("component").agg(F.min("first").alias("first"), F.sum("lines").alias("lines")).where("lines > 1")
+    members = scratch.save(firsts.select("line_key", "component").join(repeated.select("component", "first"), "component"), "repeated")
+    placed = lines.select("doc_id", "row_key", "line_no", "line_key")
+    return (_only_members(placed, "line_key", members.select("line_key")).join(members, "line_key").where(place != F.col("first"))
             .select("doc_id", "row_key", "line_no", "component").distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = 80, least_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with only the first line of every component of alike lines, and all other columns as they came.
 
     See :func:`repeated_lines` for what counts as a line.  Rows all stay; one whose lines
     all went has an empty text.
     """
-    gone = (repeated_lines(docs, percent, least_chars).groupBy(F.col("row_key").alias("_line_owner"))
+    gone = (repeated_lines(docs, percent).groupBy(F.col("row_key").alias("_line_owner"))
             .agg(F.collect_set("line_no").alias("_gone_lines")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone_lines", i)), "\n")
     text = F.when(F.col("_gone_lines").isNull(), F.col("text")).otherwise(kept)

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tunefold.session import work_folder
 
 
+#: Whether Spark removes a query's shuffle files once the query has ended.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Writes intermediate tables as Parquet and reads them back.
 
@@ -24,7 +28,12 @@ class Scratch:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         self._count += 1
         path = f"{self.folder}/{self._count:03d}-{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(_CLEAN_UP)
+        self.spark.conf.set(_CLEAN_UP, "true")  # the table replaces them
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_CLEAN_UP, before)
         saved = self.spark.read.schema(df.schema).parquet(path)
         self._saved[path] = saved
         return saved
