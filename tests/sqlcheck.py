@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("landed_albums", "landed_features", "landed_artists", "landed_discovery", "fetch_log", "genre_profiles")
+TABLES = ("landed_albums", "landed_features", "landed_artists", "landed_discovery", "fetch_log", "genre_profiles", "landed_analysis",
+          "landed_rechecks")
 
 
 def data_dir(sf: str) -> str:

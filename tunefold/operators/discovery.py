@@ -56,10 +56,12 @@ def playlist_album_ids(track_docs: DataFrame) -> DataFrame:
     return refs.groupBy("album_id").agg(F.count("request_key").alias("playlists"))
 
 
-def first_track_artists(entries: DataFrame) -> DataFrame:
-    """``(track_id, artist_id)`` for each artist of each album's first track (position 0)."""
+def first_track_artists(entries: DataFrame, named_only: bool = True) -> DataFrame:
+    """``(track_id, artist_id)`` for each artist of each album's first track (position 0).
+
+    Tracks without an id are left out unless ``named_only`` is false."""
     first = entries.select(F.get(F.col("album.tracks.items"), 0).alias("t")).where(
-        F.col("t").isNotNull() & non_empty(F.col("t.id")))
+        F.col("t").isNotNull() & (non_empty(F.col("t.id")) if named_only else F.lit(True)))
     credits = first.select(F.col("t.id").alias("track_id"), F.explode("t.artists").alias("a"))
     return (credits.where(F.col("a").isNotNull() & non_empty(F.col("a.id")))
             .select("track_id", F.col("a.id").alias("artist_id")).distinct())

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefold.functions import schemas
@@ -20,6 +20,7 @@ from tunefold.functions.columns import non_empty
 from tunefold.operators import discovery as K
 from tunefold.session import work_folder
 from tunefold.sources import documents as D
+from tunefold.sources.landing import land
 from tunefold.sources.tables import read_table
 
 PAGE_STEP = 50
@@ -54,6 +55,13 @@ def _discovery(spark: SparkSession, root: str, entity: str) -> DataFrame:
     return disc.where(D.is_json("payload")).select("object_key", "entity", "request_key", "page_offset", "run_ts", "payload")
 
 
+def _unrequested(docs: DataFrame, entity: str, request_key: Column | None = None) -> DataFrame:
+    """Landed rows of a table without pages in the shape of a hop."""
+    key = F.lit(None).cast("string") if request_key is None else request_key
+    return docs.select("object_key", F.lit(entity).alias("entity"), key.alias("request_key"),
+                       F.lit(None).cast("bigint").alias("page_offset"), "run_ts", "payload")
+
+
 def _parse(hop_docs: DataFrame, ddl: str) -> DataFrame:
     return D.evaluate_once(hop_docs, ["object_key", "request_key"], doc=D.parse_document("payload", ddl))
 
@@ -79,7 +87,7 @@ def _batched_holdings(run: CollectionRun, hop: int, entity: str, keys: DataFrame
 
 
 def expand_catalog_job(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Run the five hops; returns ``(object_key, entity)`` of every document reached."""
+    """Run all hops and land their documents under ``out``; returns ``(object_key, entity)`` of every document reached."""
     run = CollectionRun(spark, root, out)
 
     hop0 = run.land_hop(0, _discovery(spark, root, "categories"))
@@ -100,12 +108,11 @@ def expand_catalog_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     album_entries = D.album_entries(album_docs)
     holdings = album_entries.select(F.col("album.id").alias("key"), "object_key").distinct()
     reached_albums = _batched_holdings(run, 3, "albums", album_keys, holdings)
-    hop3 = run.land_hop(3, landed_albums.join(reached_albums.select("object_key").distinct(), "object_key", "left_semi")
-                        .select("object_key", F.lit("albums").alias("entity"), F.lit(None).cast("string").alias("request_key"),
-                                F.lit(None).cast("bigint").alias("page_offset"), "run_ts", "payload"))
+    album_doc_keys = reached_albums.select("object_key").distinct()
+    hop3 = run.land_hop(3, _unrequested(landed_albums.join(album_doc_keys, "object_key", "left_semi"), "albums"))
 
-    hop3_entries = D.album_entries(D.album_documents(hop3, (), ("artists",)))
-    first = K.first_track_artists(hop3_entries)
+    hop3_entries = D.album_entries(D.album_documents(hop3, (), ("artists",)), named_only=False)
+    first = K.first_track_artists(hop3_entries, named_only=False)
     first_tracks = (hop3_entries.select(F.get(F.col("album.tracks.items"), 0).getField("id").alias("key"))
                     .where(non_empty("key")).distinct())
     artist_docs = D.artist_documents(read_table(spark, root, "landed_artists"))
@@ -119,13 +126,37 @@ def expand_catalog_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     reached_features = features.join(track_keys.select(F.col("key").alias("track_id")), "track_id", "left_semi")
     run.dead_letters(5, track_keys, reached_features.select(F.col("track_id").alias("key")).distinct())
 
-    leaves = (reached_artists.select("object_key", F.lit("artists").alias("entity"))
-              .unionByName(reached_features.select("object_key", F.lit("audiofeatures").alias("entity"))).distinct())
-    leaves.write.mode("overwrite").parquet(f"{run.out}/hops/leaves")
-    parts = [spark.read.schema(HOP_SCHEMA).parquet(f"{run.out}/hops/hop={h}").select("object_key", "entity")
-             for h in range(4)] + [spark.read.parquet(f"{run.out}/hops/leaves")]
+    artist_keys = reached_artists.select("object_key").distinct()
+    run.land_hop(4, _unrequested(read_table(spark, root, "landed_artists").join(artist_keys, "object_key", "left_semi"), "artists"))
+    run.land_hop(5, _unrequested(reached_features, "audiofeatures", F.col("track_id")))
+    parts = [spark.read.schema(HOP_SCHEMA).parquet(f"{run.out}/hops/hop={h}").select("object_key", "entity") for h in range(6)]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def collect_audio_analysis_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Run the hops, then look up the audio analysis of every first track they reached.
+
+    Every track is requested once; its newest readable analysis is landed unchanged under
+    ``<out>/store``.  Returns ``(track_id, object_key, error)``, and writes the misses as
+    dead letters."""
+    expand_catalog_job(spark, root, out)
+    albums = spark.read.schema(HOP_SCHEMA).parquet(f"{out}/hops/hop=3")
+    entries = D.album_entries(D.album_documents(albums, (), ()), named_only=False)
+    tracks = entries.select(F.get(F.col("album.tracks.items"), 0)["id"].alias("track_id")).where(non_empty("track_id")).distinct()
+    landed = read_table(spark, root, "landed_analysis")
+    readable = D.evaluate_once(landed, ["track_id", "object_key", "run_ts"], found=D.parse_document("payload", "struct<meta:variant>"))
+    K.enrich_keys(tracks, "track_id", readable.where("found is not null")).write.mode("overwrite").parquet(f"{out}/analysis")
+    answers = spark.read.schema("track_id string, object_key string, error string").parquet(f"{out}/analysis")
+    found = landed.join(answers.select("object_key").where("object_key is not null"), "object_key", "left_semi")
+    land(found.withColumn("entity", F.lit("audioanalysis")), f"{out}/store")
+    (answers.where("error is not null").select(F.lit(6).alias("hop"), F.lit("audioanalysis").alias("entity"), F.col("track_id").alias("key"), "error")
+     .write.mode("overwrite").parquet(f"{out}/dead_letters/hop=6"))
+    return answers
+
+
+def collect_audio_analysis(spark: SparkSession, root: str) -> DataFrame:
+    return collect_audio_analysis_job(spark, root, work_folder(spark, "analysis-run"))
+
+
 def expand_catalog(spark: SparkSession, root: str) -> DataFrame:
     return expand_catalog_job(spark, root, work_folder(spark, "collection-run"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tunefold.functions import schemas
 from tunefold.operators import discovery as K
+from tunefold.operators.playlists import related_albums as related
 from tunefold.plans.catalog import LandedCatalog
 from tunefold.sources import documents as D
 from tunefold.sources.tables import read_table
@@ -70,3 +71,8 @@ def enrich_keys(spark: SparkSession, root: str) -> DataFrame:
     entries = LandedCatalog(spark, root).album_entries(())
     holdings = entries.select(F.col("album.id").alias("album_id"), "object_key", "run_ts")
     return K.enrich_keys(keys, "album_id", holdings)
+
+
+def related_albums(spark: SparkSession, root: str) -> DataFrame:
+    """For every album on a playlist, the ten others whose playlists overlap most with its own."""
+    return related(K.playlist_album_refs(_docs(spark, root, "playlisttracks", schemas.PLAYLIST_TRACKS)))

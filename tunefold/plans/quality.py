@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunefold.operators import quality as Q
+from tunefold.operators import requests as R
+from tunefold.operators.analysis import song_profiles as summarize_songs
 from tunefold.session import work_folder
 from tunefold.sources import documents as D
 from tunefold.sources.tables import landed_documents, read_table
@@ -54,3 +56,19 @@ def daily_collection_volume(spark: SparkSession, root: str) -> DataFrame:
 def genre_artist_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct artists per genre, from the landed artist documents."""
     return Q.genre_artist_counts(D.artist_documents(read_table(spark, root, "landed_artists")))
+
+
+def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Every key that was requested but never got a readable document, for the next run."""
+    documents = landed_documents(spark, root)
+    return R.refetch_queue(read_table(spark, root, "fetch_log"), documents.where(D.is_json("payload")))
+
+
+def fetch_latency_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 95th and 99th percentile of the request times per entity and run day."""
+    return R.latency_percentiles(R.latency_sketches(read_table(spark, root, "fetch_log")))
+
+
+def song_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The measures of each track's newest audio analysis."""
+    return summarize_songs(read_table(spark, root, "landed_analysis"))

@@ -7,7 +7,7 @@ write it to ``<out>/<report><yyyyMMddHHmm>``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunefold.functions.columns import utc_stamp
@@ -82,3 +82,20 @@ def report_top_albums(spark: SparkSession, root: str) -> DataFrame:
     write_all_snapshots(spark, root, f"{out}/snapshots", ("albums", "album_artists", "artists"))
     return run_report(spark, f"{out}/snapshots", out, "top_albums", TOP_ALBUMS_REPORT,
                       "album_name string, popularity bigint, artist_name string", report_stamp(spark, root))
+
+
+def report_stored_snapshots(spark: SparkSession, snapshots: str, out: str) -> DataFrame:
+    """Both reports from snapshots that are already written, without any landed document.
+
+    Each is written as CSV in a folder named for the store's newest day.  Returns their rows
+    together, as ``(report, rank, market, release_count, album_name, popularity, artist_name)``."""
+    newest = S.read_snapshot(spark, snapshots, "albums").agg(F.date_format(F.max("snapshot_date"), "yyyyMMdd").alias("day")).first()
+    stamp = f"{newest['day'] or '00000000'}0000"
+    markets = run_report(spark, snapshots, out, "top_10_markets", TOP_MARKETS_REPORT, "market string, release_count bigint", stamp)
+    albums = run_report(spark, snapshots, out, "top_albums", TOP_ALBUMS_REPORT, "album_name string, popularity bigint, artist_name string", stamp)
+    places = {"top_markets": (markets, [F.desc("release_count"), F.asc("market")]),
+              "top_albums": (albums, [F.desc_nulls_last("popularity"), F.asc("album_name"), F.asc("artist_name")])}
+    # ten rows each, so one task may rank them
+    ranked = [rows.select(F.lit(name).alias("report"), F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*order)).alias("rank"), "*")
+              for name, (rows, order) in places.items()]
+    return ranked[0].unionByName(ranked[1], allowMissingColumns=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tunefold.functions.columns import utc_date
 from tunefold.operators import normalize as N
+from tunefold.operators.history import market_changes
 from tunefold.operators import quality as Q
 from tunefold.operators import reports as R
 from tunefold.plans.catalog import ALL_ALBUM_FIELDS, ALL_TRACK_FIELDS
@@ -98,11 +99,18 @@ def write_parsed_outputs(entries: DataFrame, objects: DataFrame, out_root: str,
 
 def quarantine(spark: SparkSession, landed: list[tuple[str, DataFrame]], out_root: str,
                day: dt.date | None = None) -> None:
-    """Write the documents that are not JSON at all to ``<out>/dead_letters`` by run day."""
+    """Write the documents that are not JSON at all to ``<out>/dead_letters`` by run day.
+
+    With ``day`` they become that day's only dead letters, so those of documents that were
+    corrected since go.
+    """
     docs = None
     for table, df in landed:
         part = with_entity(df, table).select("object_key", "entity", "run_ts", "landed_at", "payload")
         docs = part if docs is None else docs.unionByName(part)
+    if day is not None:
+        S.write_day(Q.malformed_documents(docs), out_root, "dead_letters", day)
+        return
     dead = Q.malformed_documents(docs).withColumn("snapshot_date", utc_date("run_ts"))
     S.write_partitioned(dead, f"{out_root.rstrip('/')}/dead_letters", ["snapshot_date"])
 
@@ -206,3 +214,9 @@ def scan_album_day_job(spark: SparkSession, root: str, day: dt.date) -> DataFram
 
 def scan_album_day(spark: SparkSession, root: str) -> DataFrame:
     return scan_album_day_job(spark, root, newest_run_day(spark, root))
+
+
+def snapshot_market_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Markets gained and lost by the watched albums between the days on which they were fetched."""
+    docs = D.album_documents(read_table(spark, root, "landed_rechecks"), ("available_markets",))
+    return market_changes(D.album_entries(docs))

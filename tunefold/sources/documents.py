@@ -26,29 +26,31 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _CORRUPT = "_corrupt_record"
 
 
-def _elements(payload: Column) -> Column:
-    """The payload's text as elements of a JSON array; exactly one when it is a JSON value.
+def _value(payload: Column) -> Column:
+    """The payload as a VARIANT, or null when it is not exactly one JSON value.
 
     The parser stops after the first value of a text, so what follows one would go
-    unnoticed without the brackets.
+    unnoticed; in an array with an end mark, the mark is then missing.
     """
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
-
+    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]'))), "$", "array<variant>")
+    whole = F.filter(F.array(parsed), lambda e: (F.size(e) == 2) & (F.try_variant_get(F.get(e, 1), "$", "string") == "end"))
+    return F.get(F.get(whole, 0), 0)
 
-def _value(payload: Column) -> Column:
-    """The payload as a VARIANT, or null when it is not exactly one JSON value."""
-    return F.get(F.filter(F.array(_elements(payload)), lambda e: F.size(e) == 1), 0)[0]
 
+def _fast(payload: Column, ddl: str) -> tuple[Column, Column]:
+    """The payload parsed as ``ddl``, and whether that was possible and nothing follows it.
 
-def _ends_as_object(payload: Column) -> Column:
-    """Whether text may follow the object at the start of the payload only if it ends like one."""
-    return payload.rlike(r"\}\s*\z")
+    The payload is parsed as a member of an object whose last member marks the end.
+    """
+    options = dict(JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
+    parsed = F.from_json(F.concat(F.lit('{"d":'), payload, F.lit(',"e":1}')), f"struct<d:{ddl},e:int,{_CORRUPT}:string>", options)
+    return parsed["d"], parsed[_CORRUPT].isNull() & F.coalesce(parsed["e"] == 1, F.lit(False))
 
 
 def is_json(payload: Column | str = "payload") -> Column:
     """True when the payload is one JSON value of any shape, null included, and nothing else."""
     payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.coalesce(F.size(_elements(payload)) == 1, F.lit(False))
+    return _value(payload).isNotNull()
 
 
 def parse_member(payload: Column | str, member: str, member_type: str) -> Column:
@@ -59,21 +61,18 @@ def parse_member(payload: Column | str, member: str, member_type: str) -> Column
     has another type becomes null without losing the rest of the document.
     """
     payload = F.col(payload) if isinstance(payload, str) else payload
-    opts = dict(JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
-    fast = F.from_json(payload, f"struct<{member}:{member_type},{_CORRUPT}:string>", opts)
+    fast, whole = _fast(payload, f"struct<{member}:{member_type}>")
     slow = F.try_variant_get(_value(payload), f"$.{member}", member_type)
-    return F.when(fast.getField(_CORRUPT).isNull() & _ends_as_object(payload), fast.getField(member)).otherwise(slow)
+    return F.when(whole, fast.getField(member)).otherwise(slow)
 
 
 def parse_document(payload: Column | str, ddl: str) -> Column:
     """A whole JSON object parsed into ``ddl`` (a struct type), with the same fallback as
     :func:`parse_member`.  Missing paths come back null."""
     payload = F.col(payload) if isinstance(payload, str) else payload
-    assert ddl.startswith("struct<") and ddl.endswith(">")
-    opts = dict(JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
-    fast = F.from_json(payload, f"{ddl[:-1]},{_CORRUPT}:string>", opts)
+    fast, whole = _fast(payload, ddl)
     slow = F.try_variant_get(_value(payload), "$", ddl)
-    return F.when(fast.getField(_CORRUPT).isNull() & _ends_as_object(payload), fast.dropFields(_CORRUPT)).otherwise(slow)
+    return F.when(whole, fast).otherwise(slow)
 
 
 # ---------------------------------------------------------------- album documents

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Landed JSON may repeat a key within an object, which is valid JSON; the session is
     told so before such a table is parsed.
     """
-    if name in LANDED_TABLES:
+    if name.startswith("landed_"):
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.parquet(table_path(root, name))
 
