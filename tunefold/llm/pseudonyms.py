@@ -1,6 +1,6 @@
 """Replace personal data in texts by pseudonyms of the same format.
 
-Card numbers, phone numbers, network addresses and dates in figures are checked, turned
+Card and account numbers, phone numbers, network addresses and dates in figures are checked, turned
 into numbers and permuted by a keyed Feistel network over exactly the values their format
 allows.  The permutation is one to one, so equal values stay equal, and different ones
 different, in all documents, and the result is again a valid value.  Blanks and marks
@@ -25,9 +25,13 @@ COUNTRY = r"^\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}
 DATES = (r"\d{4}(?<ymd>[-/.])\d{1,2}\k<ymd>\d{1,2}", r"\d{1,2}(?<dmy>[-/.])\d{1,2}\k<dmy>\d{4}")
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
+#: International account numbers: country, two check digits, then groups of four with or without blanks.
+ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+
 #: What may be personal data, in the order in which the kinds are tried at a place.
 PATTERNS = (
-    r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    # lengths are those that addresses may have, which also bounds the search in long runs of letters
+    r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,126}[A-Za-z]{2,63}",
     # with a country code: 8 to 15 digits
     r"\+\d(?:(?: ?\(|\) ?|[ ./-])?\d){7,14}(?!\d)",
     r"(?<!\d)\d{13,19}(?!\d)",
@@ -35,12 +39,14 @@ PATTERNS = (
     r"(?<!\d)\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}(?:\k<gap>\d{1,3})?|\d{6}\k<gap>\d{4,5})(?!\d)",
     *[rf"(?<![\d-])(?<!\d[/.]){date}(?![\d-])(?![/.]\d)" for date in DATES],
     rf"(?<![\d.]){ADDRESS}(?!\d|\.\d)",
+    # personal numbers in groups of 3-2-4
+    r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     # without one: area code and seven digits, or a leading zero and 8 to 10 digits in groups
     r"(?<!\d)(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)",
     r"(?<![\d.,])(?=\(?0(?:[ ()/.-]{0,2}\d){8,10}(?!\d))(?:\(0\d{1,4}\) ?|0\d{1,4}[ /.-])\d{2,8}(?:[ .-]\d{2,4}){0,3}(?!\d)",
 )
-#: All but mail addresses start with a digit, a plus or a bracket, so other places are passed over at once.
-PERSONAL = rf"{PATTERNS[0]}|(?=[\d+(])(?:{'|'.join(PATTERNS[1:])})"
+#: All others start with a digit, a plus or a bracket, so other places are passed over at once.
+PERSONAL = rf"{PATTERNS[0]}|(?<![A-Za-z0-9]){ACCOUNT}(?![A-Za-z0-9])|(?=[\d+(])(?:{'|'.join(PATTERNS[1:])})"
 
 
 def permute(value: Column, left: int, right: int, key: str, kind: str) -> Column:
@@ -119,6 +125,33 @@ def _card(found: Column, key: str) -> Column:
     return _bound(_card_digits(found), replaced)
 
 
+def _remainder(text: Column) -> Column:
+    """A string of digits and capital letters, which stand for 10 to 35, modulo 97."""
+    return F.aggregate(F.filter(F.split(text, ""), lambda c: c != ""), F.lit(0), lambda total, c: F.when(
+        c.rlike(r"\d"), total * 10 + F.ascii(c) - 48).otherwise(total * 100 + F.ascii(c) - 55) % 97)
+
+
+def _valid_account(found: Column) -> Column:
+    return _bound(F.replace(found, F.lit(" "), F.lit("")), lambda a: _remainder(F.concat(F.substr(a, F.lit(5)), F.left(a, F.lit(4)))) == 1)
+
+
+def _account(found: Column, key: str) -> Column:
+    """Country and bank stay; the last ten digits, or five of a short number, are permuted and the check digits follow."""
+
+    def replaced(digits: Column) -> Column:
+        tail = F.when(F.length(digits) >= 10, 10).otherwise(5)
+        moved = F.coalesce(*[F.when(tail == n, _digits(F.right(digits, F.lit(n)), n, key, f"account{n}")) for n in (10, 5)])
+        return F.concat(F.left(digits, F.length(digits) - tail), moved)
+
+    def checked(rest: Column) -> Column:
+        plain = F.concat(F.replace(rest, F.lit(" "), F.lit("")), F.left(found, F.lit(2)), F.lit("00"))
+        return F.concat(F.left(found, F.lit(2)), F.lpad((98 - _remainder(plain)).cast("string"), 2, "0"), rest)
+
+    rest = F.substr(found, F.lit(5))
+    moved = _bound(_bound(_only_digits(rest), replaced), lambda digits: _put_back(rest, digits))
+    return F.when(_valid_account(found) & (F.length(_only_digits(rest)) >= 5), _bound(moved, checked)).otherwise(found)
+
+
 def _phone(found: Column, key: str) -> Column:
     """The country code, or the zero in its place, stays; the digits after it are permuted."""
     digits = _only_digits(found)
@@ -175,14 +208,15 @@ def _may_be_card(found: Column) -> Column:
 
 
 def _pseudonym(found: Column, key: str) -> Column:
-    return (F.when(found.contains("@"), _mail(found, key)).when(found.startswith("+"), _phone(found, key))
+    return (F.when(found.contains("@"), _mail(found, key)).when(found.rlike("^[A-Z]"), _account(found, key)).when(found.startswith("+"), _phone(found, key))
             .when(_may_be_card(found), _card(found, key)).when(found.rlike(f"^(?:{'|'.join(DATES)})$"), _date(found, key))
             .when(found.rlike(f"^{ADDRESS}$"), _address(found, key)).otherwise(_phone(found, key)))
 
 
 def _is_personal(found: Column) -> Column:
-    """Whether a match counts: what may be a card does only with a right check digit."""
-    return ~_may_be_card(found) | _card_digits(found).isNotNull()
+    """Whether a match counts: what may be a card or an account does only with right check digits."""
+    return (F.when(_may_be_card(found), _card_digits(found).isNotNull())
+            .when(found.rlike("^[A-Z]") & ~found.contains("@"), _valid_account(found)).otherwise(F.lit(True)))
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
@@ -195,9 +229,12 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """
     text = F.col("text")
     matches = F.when(text.rlike(PERSONAL), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))
-    marked = docs.withColumn("_personal", matches)
-    pieces = F.zip_with(F.split(text, PERSONAL, -1), "_personal", lambda gap, found: F.concat(
+    found_in = "_personal"
+    while found_in in docs.columns:
+        found_in = f"_{found_in}"
+    marked = docs.withColumn(found_in, matches)
+    pieces = F.zip_with(F.split(text, PERSONAL, -1), found_in, lambda gap, found: F.concat(
         gap, F.when(found.isNull(), F.lit("")).otherwise(_pseudonym(found, key))))
-    replaced = F.when(F.col("_personal").isNull(), text).otherwise(F.array_join(pieces, ""))
+    replaced = F.when(F.col(found_in).isNull(), text).otherwise(F.array_join(pieces, ""))
     columns = [replaced.alias(c) if c == "text" else marked[c] for c in docs.columns if c != "n_replaced"]
-    return marked.select(*columns, F.coalesce(F.size(F.filter("_personal", _is_personal)), F.lit(0)).alias("n_replaced"))
+    return marked.select(*columns, F.coalesce(F.size(F.filter(found_in, _is_personal)), F.lit(0)).alias("n_replaced"))

@@ -5,6 +5,7 @@ Each query takes ``(spark, tables_root)`` and applies its operator to the whole
 
 from __future__ import annotations
 
+import secrets as random_secrets
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +65,10 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents with personal data replaced, under the key in ``spark.tunefold.pseudonymKey``."""
-    key = spark.conf.get("spark.tunefold.pseudonymKey", "no secret key was set")
+    """All documents with personal data replaced, under the key in ``spark.tunefold.pseudonymKey``.
+
+    Without that setting a random key is drawn, so pseudonyms of two runs can't be linked."""
+    key = spark.conf.get("spark.tunefold.pseudonymKey", None) or random_secrets.token_hex(32)
     return pseudonyms.pseudonymize(read_table(spark, root, "documents").select("doc_id", "text"), key)
 
 
