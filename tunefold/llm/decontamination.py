@@ -60,7 +60,7 @@ def closest_end(pattern: str, text: str) -> int:
 class ItemMatcher:
     """All pieces of a set of items in one automaton.
 
-    An item with spaces around it must occur unchanged, as whole words.
+    An item with spaces around it must occur as whole words.
     """
 
     def __init__(self, items: list[tuple[int | None, str]], edit_rate: float):
@@ -68,7 +68,7 @@ class ItemMatcher:
         self.pieces = ahocorasick.Automaton()
         starts: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            budget = 0 if text.startswith(" ") else int(len(text) * edit_rate)
+            budget = int(len(text.strip()) * edit_rate)
             bounds = [len(text) * k // (budget + 1) for k in range(budget + 2)]
             for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
                 starts.setdefault(text[begin:end], []).append((len(self.items), begin))
@@ -105,7 +105,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
 
     Texts are compared in lower case with white space and marks as single spaces; an item
     may differ in ``edit_rate`` of its characters.  Items shorter than ``least_chars`` must
-    occur unchanged, as whole words.  Null texts and items without words match nothing.  Repeated documents and items give repeated rows.
+    occur as whole words.  Null texts and items without words match nothing.  Repeated
+    documents and items give repeated rows.
 
     Workers hold the items of one block, whose size is bounded; a larger benchmark is
     matched in several blocks, each against all documents.
@@ -144,7 +145,9 @@ def _match(docs: DataFrame, items: list[tuple[int | None, str]], edit_rate: floa
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The documents that hold no benchmark item, with the columns they came with.
 
-    A document with a null id can't be named by a match, so it is kept.
+    Documents are told apart by the hash of id and text, so a null id or one that several
+    documents share changes nothing.
     """
-    hit = find_contamination(docs, benchmark, **options).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    hit = find_contamination(docs.select(row.alias("doc_id"), "text"), benchmark, **options).select(F.col("doc_id").alias("_hit")).distinct()
+    return docs.join(hit, F.xxhash64(docs["doc_id"], docs["text"]) == hit["_hit"], "left_anti")
