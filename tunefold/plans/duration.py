@@ -51,8 +51,14 @@ def index_categoricals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fitted_model(spark: SparkSession, root: str):
-    """``(model, train rows, test rows)``: the pipeline fitted on the training side."""
-    rows = regression_rows(spark, root)
+    """``(model, train rows, test rows)``: the pipeline fitted on the training side.
+
+    A fit passes over its rows many times, so they are written first and each document is
+    parsed once."""
+    parsed = regression_rows(spark, root)
+    path = work_folder(spark, "regression-rows")
+    parsed.write.parquet(path)
+    rows = spark.read.schema(parsed.schema).parquet(path)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     return REG.fit(train), train, test
