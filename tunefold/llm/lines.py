@@ -96,17 +96,28 @@ def _near(one: Column, two: Column) -> Column:
 
 
 def _judge(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """The pairs whose lines share ``percent`` of a hundred of their distinct shingles."""
+    """The pairs whose lines share ``percent`` of a hundred of their distinct shingles.
+
+    A line is in many pairs, so its shingles are made once for each batch.
+    """
     for batch in batches:
-        sets = []
-        for side in ("line_a", "line_b"):
-            sets.append([])
-            for block in text_blocks(batch, side):
-                hashes, begins, ends = _shingles(block.column(side))
-                sets[-1] += [np.unique(hashes[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
-        common = np.array([len(np.intersect1d(one, two, assume_unique=True)) for one, two in zip(*sets, strict=True)], np.int64)
-        total = np.array([len(one) + len(two) for one, two in zip(*sets, strict=True)], np.int64) - common
-        yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * total))
+        sets: dict[int, np.ndarray] = {}
+        for side in "ab":
+            keys = batch.column(side).to_numpy()
+            first = np.unique(keys, return_index=True)[1]
+            rows = batch.select([side, f"line_{side}"]).take(pa.array(np.sort(first[[k not in sets for k in keys[first].tolist()]])))
+            for block in text_blocks(rows, f"line_{side}"):
+                hashes, begins, ends = _shingles(block.column(f"line_{side}"))
+                for key, begin, end in zip(block.column(side).to_pylist(), begins.tolist(), ends.tolist(), strict=True):
+                    sets[key] = np.unique(hashes[begin:end])
+        alike = []
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True):
+            one, two = sorted((sets[a], sets[b]), key=len)
+            common = 0
+            if 100 * len(one) >= percent * len(two):
+                common = np.count_nonzero(two[np.minimum(np.searchsorted(two, one), len(two) - 1)] == one)
+            alike.append(100 * common >= percent * (len(one) + len(two) - common))
+        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:

@@ -165,10 +165,17 @@ def _storeys(items: DataFrame, block: int, scratch: Scratch) -> list[DataFrame]:
                              F.col("top").alias("digest"), F.lit(0).alias("row"))
 
 
-def _descend(storeys: list[DataFrame], above: DataFrame, block: int) -> DataFrame:
-    """The rows of the lowest storey with whole witnesses, given ``above(of, upper, subroot)`` for every group."""
-    top = storeys[-1].join(above, F.col("group").eqNullSafe(F.col("of")))
-    done = top.select("group", "at", "digest", "row", F.concat("steps", "upper").alias("steps"), "subroot")
+def _descend(storeys: list[DataFrame], above: DataFrame | None, block: int) -> DataFrame:
+    """The rows of the lowest storey with whole witnesses.
+
+    ``above(of, upper, subroot)`` continues the witnesses of every group; without it the
+    top storey's root has nothing above it.
+    """
+    if above is None:
+        done = storeys[-1].select("group", "at", "digest", "row", "steps", F.lit(None).cast("string").alias("subroot"))
+    else:
+        top = storeys[-1].join(above, F.col("group").eqNullSafe(F.col("of")))
+        done = top.select("group", "at", "digest", "row", F.concat("steps", "upper").alias("steps"), "subroot")
     for storey in reversed(storeys[:-1]):
         parents = done.select(F.col("group").alias("of"), F.col("at").alias("block"), F.col("steps").alias("upper"), "subroot")
         joined = storey.join(parents, F.col("group").eqNullSafe(F.col("of")) & (F.floor(F.col("at") / block) == F.col("block")))
@@ -192,7 +199,6 @@ def build_manifest(leaves: DataFrame, group: str, key: str, digest: str = "leaf"
         F.lit(0).alias("group"), F.col("group").alias("key"), F.col("top").alias("digest"), F.struct(F.col("group").alias("name")).alias("row"))
     whole = _storeys(_numbered(subroots, scratch), block, scratch)
     root = whole[-1].where("top is not null").first()
-    start = subroots.select(F.lit(0).alias("of"), F.expr(f"cast(array() as {WITNESS})").alias("upper"), F.lit(None).cast("string").alias("subroot")).limit(1)
-    above = _descend(whole, start, block).select(F.col("row.name").alias("of"), F.col("steps").alias("upper"), F.col("digest").alias("subroot"))
+    above = _descend(whole, None, block).select(F.col("row.name").alias("of"), F.col("steps").alias("upper"), F.col("digest").alias("subroot"))
     done = _descend(trees, above, block)
     return done.select("row.*", "subroot", F.lit(root["top"] if root else None).cast("string").alias("root"), F.col("steps").alias("witness"))
