@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 
 from tests.fixtures import FEATURE_SCHEMA, LANDED_SCHEMA, album, album_doc, ts
 from tunefold.operators import normalize as N
@@ -100,9 +101,10 @@ def test_album_upserts_are_idempotent_and_order_free(spark, tmp_path):
     days = [dt.date(2026, 3, d) for d in (2, 3, 4)]
 
     def state_after(order, path):
+        state = STT.album_state(path)
         for d in order:
-            STT.merge_album_day(spark, path, updates, d)
-        return sorted(tuple(r) for r in spark.read.parquet(path).drop("bucket").collect())
+            state.merge(updates.where(F.col("day") == F.lit(d)))
+        return sorted(tuple(r) for r in state.read(spark).collect())
 
     forward = state_after(days, str(tmp_path / "a"))
     assert state_after(days[::-1] + days[:1], str(tmp_path / "b")) == forward
@@ -110,6 +112,47 @@ def test_album_upserts_are_idempotent_and_order_free(spark, tmp_path):
     assert a1[4] == 20 and a1[-2:] == (days[0], days[-1])
 
 
+def counted_files(folder):
+    return {str(f): f.stat().st_mtime_ns for f in folder.rglob("part-*.parquet")}
+
+
+def test_a_merge_leaves_all_earlier_files_alone(spark, tmp_path):
+    state = STT.album_state(str(tmp_path / "state"))
+    assert state.read(spark).count() == 0
+    updates = STT.album_updates(spark.createDataFrame(
+        [album_doc(f"albums/{d}", ts(d), [album("A1", popularity=d), album(f"B{d}")]) for d in (2, 3, 4)], LANDED_SCHEMA))
+    for d in (2, 3, 4):
+        before = counted_files(tmp_path)
+        state.merge(updates.where(F.col("day") == F.lit(dt.date(2026, 3, d))))
+        after = counted_files(tmp_path)
+        assert before.items() <= after.items() and len(after) > len(before)
+        assert state.read(spark).count() == d
+
+
+def test_compaction_keeps_the_state_wherever_it_stops(spark, tmp_path):
+    state = STT.album_state(str(tmp_path / "state"))
+
+    def merge(day, popularity):
+        rows = [album_doc("albums/1", ts(day), [album("A1", popularity=popularity)])]
+        state.merge(STT.album_updates(spark.createDataFrame(rows, LANDED_SCHEMA)))
+
+    def popularity():
+        return [r["popularity"] for r in state.read(spark).collect()]
+
+    merge(2, 10)
+    state.compact(spark)
+    # as if the job had ended before the new generation was complete
+    (tmp_path / "state" / "g000001" / "_SUCCESS").unlink()
+    assert popularity() == [10]
+    merge(3, 20)
+    state.compact(spark)
+    assert sorted(p.name for p in (tmp_path / "state").iterdir()) == ["g000000", "g000001", "g000002"]
+    merge(4, 30)
+    assert popularity() == [30]
+    row = state.read(spark).first()
+    assert (row["first_seen"], row["last_seen"]) == (dt.date(2026, 3, 2), dt.date(2026, 3, 4))
+
+
 def test_daily_job_reads_the_same_from_the_landing_store(spark, tmp_path):
     from tunefold.sources.landing import land
     from tunefold.sources.tables import landed_documents

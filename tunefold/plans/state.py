@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunefold.functions.columns import newest, non_empty, utc_date
 from tunefold.functions.schemas import FEATURE_MEASURES, FEATURE_NAMES
 from tunefold.operators import normalize as N
-from tunefold.operators.state import read_state, upsert
+from tunefold.operators.state import MERGES_PER_GENERATION, StateTable
 from tunefold.session import work_folder
 from tunefold.sources import documents as D
 from tunefold.sources.tables import read_table
@@ -51,38 +48,40 @@ def feature_updates(landed_features: DataFrame) -> DataFrame:
                           utc_date("run_ts").alias("last_seen"), utc_date("run_ts").alias("day"))
 
 
-def merge_album_day(spark: SparkSession, state_path: str, updates: DataFrame, day: dt.date) -> None:
-    """Upsert one UTC run day's album fetches into the album state table."""
-    upsert(spark, state_path, ALBUM_STATE, updates.where(F.col("day") == F.lit(day)), "media_id", reduce_album_rows)
+def album_state(path: str) -> StateTable:
+    """The table of every album's newest values and first and last sighting days."""
+    return StateTable(path, ALBUM_STATE, reduce_album_rows)
+
 
+def feature_state(path: str) -> StateTable:
+    """The table of every track's newest audio features and last sighting day."""
+    return StateTable(path, FEATURE_STATE, reduce_feature_rows)
 
-def merge_feature_day(spark: SparkSession, state_path: str, updates: DataFrame, day: dt.date) -> None:
-    """Upsert one UTC run day's feature objects into the audio-feature state table."""
-    upsert(spark, state_path, FEATURE_STATE, updates.where(F.col("day") == F.lit(day)), "media_id", reduce_feature_rows)
 
+def merge_days(state: StateTable, updates: DataFrame) -> DataFrame:
+    """Merge every run day of ``updates`` in ascending order and return the state.
 
-def _merge_days(updates: DataFrame, merge_one) -> None:
-    """Merge every run day in ascending order.  The documents are parsed once; their
-    narrow update rows are kept (memory, then disk) while the days are merged."""
+    The documents are parsed once; their narrow update rows are kept (memory, then disk)
+    while the days are merged."""
+    spark = updates.sparkSession
     updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = [r["day"] for r in updates.select("day").distinct().orderBy("day").collect()]
-        for day in days:
-            merge_one(updates, day)
+        for merged, day in enumerate(days, start=1):
+            state.merge(updates.where(F.col("day") == F.lit(day)))
+            if merged % MERGES_PER_GENERATION == 0:
+                state.compact(spark)
     finally:
         updates.unpersist()
+    return state.read(spark)
 
 
 def merge_album_state_job(spark: SparkSession, root: str, state_path: str) -> DataFrame:
-    _merge_days(album_updates(read_table(spark, root, "landed_albums")),
-                lambda u, d: merge_album_day(spark, state_path, u, d))
-    return read_state(spark, state_path, ALBUM_STATE).drop("run_ts")
+    return merge_days(album_state(state_path), album_updates(read_table(spark, root, "landed_albums"))).drop("run_ts")
 
 
 def merge_audio_feature_state_job(spark: SparkSession, root: str, state_path: str) -> DataFrame:
-    _merge_days(feature_updates(read_table(spark, root, "landed_features")),
-                lambda u, d: merge_feature_day(spark, state_path, u, d))
-    return read_state(spark, state_path, FEATURE_STATE).drop("run_ts")
+    return merge_days(feature_state(state_path), feature_updates(read_table(spark, root, "landed_features"))).drop("run_ts")
 
 
 def merge_album_state(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tunefold.operators import quality as Q
 from tunefold.operators import reports as R
 from tunefold.plans import state as STT
 from tunefold.plans import structure as ST
-from tunefold.operators.state import read_state, upsert
+from tunefold.operators.state import MERGES_PER_GENERATION
 from tunefold.sources import documents as D
 from tunefold.sources import snapshots as S
 from tunefold.sources.tables import TABLE_ENTITY
@@ -130,12 +130,15 @@ def stream_feature_upsert(spark: SparkSession, source: str, state_path: str, che
     Each batch is merged by feature id with the newest-run-wins reduction, so a late
     document never overwrites values from a newer run and a replayed batch is a no-op."""
     landed = read_stream(spark, source, max_files)
+    state = STT.feature_state(state_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, state_path, STT.FEATURE_STATE, STT.feature_updates(batch), "media_id", STT.reduce_feature_rows)
+        state.merge(STT.feature_updates(batch))
+        if (batch_id + 1) % MERGES_PER_GENERATION == 0:
+            state.compact(spark)
 
     _run(landed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger)
-    return read_state(spark, state_path, STT.FEATURE_STATE).drop("run_ts", "last_seen")
+    return state.read(spark).drop("run_ts", "last_seen")
 
 
 # ---------------------------------------------------------------- incremental structuring
