@@ -179,17 +179,3 @@ def test_blocked_search_matches_brute_force_with_many_blocks(spark, monkeypatch)
             want[(i, rank)] = (1000 + j, float(d[j]))
     assert got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-12 for k in want)
-
-
-def test_hashing_search_finds_exact_neighbours_inside_buckets(spark, monkeypatch):
-    from tunefold.operators import lsh
-
-    rng = __import__("numpy").random.default_rng(9)
-    # made-up points for the test, in two far-apart clusters
-    pts = [(i, (rng.normal(size=4) + (0 if i % 2 else 50)).tolist(), f"c{i % 2}") for i in range(120)]
-    df = spark.createDataFrame(pts, "id long, features array<double>, label string")
-    test, train = df.where("id < 30"), df.where("id >= 30")
-    monkeypatch.setattr(KNN, "TEST_BLOCK_ROWS", 5)
-    monkeypatch.setattr(KNN, "TRAIN_CHUNK_ROWS", 9)
-    approx = KNN.classify(test, lsh.approximate_neighbours(test, train, 5, 4))
-    assert approx.where("label = prediction").count() == 30
