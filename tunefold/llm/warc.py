@@ -126,6 +126,12 @@ def unpack_archive(archive: bytes) -> Iterator[bytes]:
         rest = rest[len(rest) - len(frame.unused_data):]
 
 
+def arrow_address(folder: str) -> str:
+    """A folder's address as Arrow writes it: Hadoop's schemes for S3 are its ``s3``."""
+    scheme, colon, rest = folder.partition("://")
+    return f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else folder
+
+
 def write_archives(pages: DataFrame, folder: str, date: str, archive_bytes: int = 1 << 24,
                    least_bytes: int = 0) -> DataFrame:
     """Write all ``pages(page_id, url, html)`` as archives in ``folder`` and return their index.
@@ -139,7 +145,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, archive_bytes: int
     spark = pages.sparkSession
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pafs.FileSystem.from_uri(folder)
+        files, root = pafs.FileSystem.from_uri(arrow_address(folder))
         files.create_dir(root, recursive=True)
         task, number, held, ids, records = TaskContext.get(), 0, 0, [], []
 
