@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunefold.functions.columns import non_empty, utc_date
+
 
 def market_albums(markets: DataFrame, albums: DataFrame) -> DataFrame:
     """Album-typed market links joined to the albums they name."""
@@ -55,3 +57,51 @@ def top_markets_all_snapshots(snapshot_albums: DataFrame, snapshot_markets: Data
     counts = (days_listed.join(days_present, "media_id", "inner")
               .groupBy("market").agg(F.sum(F.col("a") * F.col("b")).alias("release_count")))
     return top_markets(counts, n)
+
+
+def weekly_chart(entries: DataFrame, places: int = 10) -> DataFrame:
+    """The most popular albums of every week from Monday to Sunday (UTC), with their history.
+
+    ``(week, position, media_id, name, popularity, previous_position, peak_position,
+    weeks_on_chart)``; ``week`` is the Monday.  An album has the values of its newest fetch of
+    the week that gives a popularity, and no place in weeks without one.  ``previous_position``
+    is that of seven days before; peak and count go up to the week itself."""
+    day = utc_date("run_ts")
+    fetched = entries.where(F.col("album.popularity").isNotNull()).select(
+        F.date_sub(day, F.weekday(day)).alias("week"), F.col("album.id").alias("media_id"),
+        F.struct("run_ts", F.col("album.popularity").alias("popularity"), F.col("album.name").alias("name")).alias("fetch"))
+    weekly = fetched.groupBy("week", "media_id").agg(F.max("fetch").alias("fetch")).select("week", "media_id", "fetch.popularity", "fetch.name")
+    # ranking with a limit keeps a few rows per task before the shuffle
+    place = F.row_number().over(Window.partitionBy("week").orderBy(F.desc("popularity"), "media_id"))
+    chart = weekly.withColumn("position", place).where(F.col("position") <= places)
+    album = Window.partitionBy("media_id").orderBy("week")
+    so_far = album.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    week_before = F.lag("week").over(album) == F.date_sub("week", 7)
+    return chart.select("week", "position", "media_id", "name", "popularity",
+                        F.when(week_before, F.lag("position").over(album)).alias("previous_position"),
+                        F.min("position").over(so_far).alias("peak_position"),
+                        F.count(F.lit(1)).over(so_far).cast("int").alias("weeks_on_chart"))
+
+
+def market_genres(entries: DataFrame, artist_docs: DataFrame, places: int = 10) -> DataFrame:
+    """The genres with the most albums in every market: ``(market, rank, genre, albums)``.
+
+    An album has its own genres and those of its artists, each once.  Its fetches are reduced
+    to one row before anything is joined, so album documents are read once."""
+    def values(field: str, item=lambda x: x):
+        known = F.filter(f"album.{field}", lambda x: item(x).isNotNull())
+        return F.array_distinct(F.flatten(F.collect_set(F.transform(known, item)))).alias(field)
+
+    albums = entries.groupBy(F.col("album.id").alias("media_id")).agg(
+        values("genres"), values("available_markets"), values("artists", lambda artist: artist["id"]))
+    artists = artist_docs.select(F.explode("artists").alias("a")).where(non_empty(F.col("a.id")))
+    theirs = (artists.select(F.col("a.id").alias("artist_id"), F.explode("a.genres").alias("genre")).where("genre is not null")
+              .groupBy("artist_id").agg(F.collect_set("genre").alias("artist_genres")))
+    credited = albums.withColumn("artist_id", F.explode_outer("artists")).join(theirs, "artist_id", "left")
+    whole = credited.groupBy("media_id").agg(
+        F.first("available_markets").alias("markets"),
+        F.array_union(F.first("genres"), F.flatten(F.collect_set("artist_genres"))).alias("genres"))
+    counts = (whole.select("markets", F.explode("genres").alias("genre")).select("genre", F.explode("markets").alias("market"))
+              .groupBy("market", "genre").agg(F.count(F.lit(1)).alias("albums")))
+    rank = F.row_number().over(Window.partitionBy("market").orderBy(F.desc("albums"), "genre"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= places).select("market", "rank", "genre", "albums")

@@ -110,6 +110,31 @@ EXPAND_CATALOG_SQL = (
     "UNION SELECT DISTINCT object_key, entity FROM hop2 UNION SELECT object_key, 'albums' FROM hop3 "
     "UNION SELECT object_key, 'artists' FROM hop4a UNION SELECT object_key, 'audiofeatures' FROM hop4f")
 
+REPORT_WEEKLY_CHART_SQL = f"""
+WITH {ALBUM_ENTRIES_CTE},
+fetched AS (SELECT date_trunc('week', {utc_day('run_ts')})::DATE AS week, * FROM album_rows WHERE popularity IS NOT NULL),
+weekly AS (SELECT * FROM fetched QUALIFY row_number() OVER (
+    PARTITION BY week, id ORDER BY run_ts DESC, popularity DESC, name DESC NULLS LAST) = 1),
+chart AS (SELECT week, id, name, popularity, row_number() OVER (PARTITION BY week ORDER BY popularity DESC, id) AS position
+    FROM weekly QUALIFY position <= 10)
+SELECT c.week, c.position, c.id, c.name, c.popularity, p.position,
+    (SELECT min(o.position) FROM chart o WHERE o.id = c.id AND o.week <= c.week),
+    (SELECT count(*) FROM chart o WHERE o.id = c.id AND o.week <= c.week)
+FROM chart c LEFT JOIN chart p ON p.id = c.id AND p.week = c.week - 7"""
+
+REPORT_MARKET_GENRES_SQL = f"""
+WITH {ALBUM_ENTRIES_CTE},
+artist_docs AS (SELECT payload FROM landed_artists WHERE json_valid(payload) AND json_type(payload, '$.artists') = 'ARRAY'),
+listed AS (SELECT unnest(json_extract(payload, '$.artists[*]')) AS a FROM artist_docs),
+artist_genres AS (SELECT DISTINCT a->>'$.id' AS artist_id, genre FROM listed, unnest(json_extract_string(a, '$.genres[*]')) t(genre)
+    WHERE a->>'$.id' <> '' AND genre IS NOT NULL),
+genres AS (SELECT album_id, genre FROM album_genre_values WHERE genre IS NOT NULL
+    UNION SELECT album_id, genre FROM album_credits JOIN artist_genres USING (artist_id)),
+markets AS (SELECT DISTINCT album_id, market FROM album_market_values WHERE market IS NOT NULL),
+counts AS (SELECT market, genre, count(*) AS albums FROM markets JOIN genres USING (album_id) GROUP BY ALL)
+SELECT market, row_number() OVER (PARTITION BY market ORDER BY albums DESC, genre) AS rank, genre, albums
+FROM counts QUALIFY rank <= 10"""
+
 SQL = {
     "album_daily_snapshots": ALBUM_DAILY_SNAPSHOTS_SQL,
     "top_markets_all_snapshots": TOP_MARKETS_ALL_SNAPSHOTS_SQL,
@@ -127,4 +152,6 @@ SQL = {
     "structure_day": STRUCTURE_DAY_SQL,
     "expand_catalog": EXPAND_CATALOG_SQL,
     "scan_album_day": SCAN_ALBUM_DAY_SQL,
+    "report_weekly_chart": REPORT_WEEKLY_CHART_SQL,
+    "report_market_genres": REPORT_MARKET_GENRES_SQL,
 }

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunefold.functions.columns import utc_stamp
+from tunefold.operators import reports as R
 from tunefold.plans import structure as ST
 from tunefold.session import work_folder
+from tunefold.sources import documents as D
 from tunefold.sources import snapshots as S
 from tunefold.sources.tables import read_table
 
@@ -99,3 +101,22 @@ def report_stored_snapshots(spark: SparkSession, snapshots: str, out: str) -> Da
     ranked = [rows.select(F.lit(name).alias("report"), F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*order)).alias("rank"), "*")
               for name, (rows, order) in places.items()]
     return ranked[0].unionByName(ranked[1], allowMissingColumns=True)
+
+
+def stored_report(report: DataFrame, out: str, name: str, stamp: str) -> DataFrame:
+    """Write a report as CSV and return it as it was written."""
+    path = write_report_csv(report, out, name, stamp)
+    return report.sparkSession.read.schema(report.schema).options(**CSV_OPTIONS).csv(path)
+
+
+def report_weekly_chart(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most popular albums of every week, with last week's place, best place and weeks on the chart."""
+    entries = D.album_entries(D.album_documents(read_table(spark, root, "landed_albums"), ("popularity", "name")))
+    return stored_report(R.weekly_chart(entries), work_folder(spark, "reports"), "weekly_chart", report_stamp(spark, root))
+
+
+def report_market_genres(spark: SparkSession, root: str) -> DataFrame:
+    """The ten genres with the most albums in every market; most albums have genres through their artists only."""
+    entries = D.album_entries(D.album_documents(read_table(spark, root, "landed_albums"), ("genres", "available_markets", "artists")))
+    report = R.market_genres(entries, D.artist_documents(read_table(spark, root, "landed_artists")))
+    return stored_report(report, work_folder(spark, "reports"), "market_genres", report_stamp(spark, root))
