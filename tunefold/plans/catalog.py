@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunefold.operators import normalize as N
+from tunefold.operators import network
 from tunefold.operators import reports as R
 from tunefold.sources import documents as D
 from tunefold.sources.tables import read_table
@@ -161,3 +162,8 @@ def album_credits(spark: SparkSession, root: str) -> DataFrame:
 
 def top_albums(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return R.top_albums(album_credits(spark, root), n)
+
+
+def rank_artists(spark: SparkSession, root: str) -> DataFrame:
+    """How central every track-credited artist is in the web of joint track credits."""
+    return network.rank_artists(normalize_track_artists(spark, root))
