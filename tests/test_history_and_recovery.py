@@ -21,7 +21,8 @@ from tunefold.sources import documents
 from tunefold.sources.labelled import read_labelled_file, write_labelled_file
 from tunefold.sources.tables import read_table
 
-CASES = {"related_albums": discovery, "snapshot_market_changes": structure, "refetch_queue": quality, "song_profiles": quality}
+CASES = {"related_albums": discovery, "snapshot_market_changes": structure, "refetch_queue": quality, "song_profiles": quality,
+         "label_analysed_tracks": genres}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tunefold.functions.schemas import GENRE_FEATURES
 from tunefold.operators.analysis import LIST_MEASURES, TRACK_MEASURES, VECTORS
 from tunefold.plans.landed_sql import utc_day
 
@@ -53,7 +54,18 @@ WITH newest AS (SELECT track_id, payload FROM landed_analysis WHERE json_valid(p
     QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY run_ts DESC, object_key DESC) = 1)
 SELECT track_id, {', '.join(_measure(name) for name in _SONG_COLUMNS)} FROM newest"""
 
+_SHARED = [name for name in GENRE_FEATURES if name in _SONG_COLUMNS]
+LABEL_ANALYSED_TRACKS_SQL = f"""
+WITH tracks(track_id, {', '.join(_SONG_COLUMNS)}) AS ({SONG_PROFILES_SQL}),
+pairs AS (SELECT t.track_id, s.song_id, s.genre, sqrt({' + '.join(f'pow(t.{c} - s.{c}, 2)' for c in _SHARED)}) AS distance
+    FROM tracks t CROSS JOIN genre_profiles s),
+near AS (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY distance, song_id) AS rank FROM pairs
+    WHERE distance IS NOT NULL QUALIFY rank <= 13),
+tally AS (SELECT track_id, genre, count(*) AS votes, min(rank) AS nearest FROM near GROUP BY ALL)
+SELECT track_id, genre, votes FROM tally QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY votes DESC, nearest) = 1"""
+
 SQL = {
+    "label_analysed_tracks": LABEL_ANALYSED_TRACKS_SQL,
     "related_albums": RELATED_ALBUMS_SQL,
     "snapshot_market_changes": SNAPSHOT_MARKET_CHANGES_SQL,
     "refetch_queue": REFETCH_QUEUE_SQL,
