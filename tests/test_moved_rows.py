@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.fixtures import LANDED_SCHEMA, album, album_doc, track, ts
+from tunefold.operators import analytics as A
+from tunefold.operators import normalize as N
 from tunefold.operators.playlists import related_albums
+from tunefold.sources import documents as D
+
+MARKETS = [f"M{i:03d}" for i in range(200)]
 
 
 def moved_rows(df: DataFrame) -> int:
@@ -26,6 +32,21 @@ def moved_rows(df: DataFrame) -> int:
     return below(plan)
 
 
+def catalog_entries(spark) -> DataFrame:
+    songs = [track(f"T{i}", explicit=i == 0, markets=MARKETS) for i in range(5)]
+    documents = [album_doc(f"albums/k{d}", ts(2 + d), [album("A1", markets=MARKETS[::-1], tracks=songs)]) for d in range(3)]
+    return D.album_entries(D.album_documents(spark.createDataFrame(documents, LANDED_SCHEMA)))
+
+
+def test_market_coverage_moves_lists_instead_of_links(spark):
+    entries = catalog_entries(spark)
+    coverage = A.market_catalog_coverage(N.album_markets(entries), N.track_markets(D.track_entries(entries)))
+    assert {tuple(r) for r in coverage.collect()} == {(m, 1, 5) for m in MARKETS}
+    # there are 1200 links
+    assert moved_rows(N.track_markets(D.track_entries(entries))) <= 15
+    assert moved_rows(N.album_markets(entries)) <= 3
+
+
 def test_pairs_of_albums_move_once(spark):
     refs = spark.range(3600).select(F.concat(F.lit("p"), (F.col("id") % 60).cast("string")).alias("request_key"),
                                     F.concat(F.lit("a"), F.col("id").cast("string")).alias("album_id"))

@@ -41,9 +41,9 @@ def artist_album_counts(album_artists: DataFrame, all_artists: DataFrame) -> Dat
 
 
 def market_catalog_coverage(album_markets: DataFrame, track_markets: DataFrame) -> DataFrame:
-    """Distinct albums and tracks offered per market; 0 where a market has none."""
-    a = album_markets.groupBy("market").agg(F.countDistinct("media_id").alias("albums"))
-    t = track_markets.groupBy("market").agg(F.countDistinct("media_id").alias("tracks"))
+    """Albums and tracks offered per market, from links that come once each; 0 where a market has none."""
+    a = album_markets.groupBy("market").agg(F.count("media_id").alias("albums"))
+    t = track_markets.groupBy("market").agg(F.count("media_id").alias("tracks"))
     return (a.join(t, "market", "full_outer")
             .select("market", F.coalesce("albums", F.lit(0)).alias("albums"), F.coalesce("tracks", F.lit(0)).alias("tracks")))
 

@@ -5,7 +5,9 @@ what it fetched, so the same album lands in many runs) the newest fetch wins: th
 largest ``run_ts``, then the larger value of each further column in table order, nulls
 lowest.  That rule is a plain ``max`` over a struct, which Spark aggregates partially
 on the map side, so an album that sits in a tenth of all documents never lands in one
-task.  Link tables are whole-row distinct, also with map-side combining.
+task.  Link tables are whole-row distinct, also with map-side combining.  Market links are
+made distinct as whole lists, because an item has many markets and mostly the same ones in
+every document.
 """
 
 from __future__ import annotations
@@ -29,6 +31,14 @@ def _newest_by_key(rows: DataFrame, key: str, out_key: str, columns: tuple[str,
     return best.select(*by, out_key, *[F.col(f"_n.{c}").alias(c) for c in columns])
 
 
+def _distinct_members(rows: DataFrame, keys: tuple[str, ...], values: str, out: str) -> DataFrame:
+    """Distinct ``keys + out`` for the members of the lists in ``values`` that are not null.
+
+    Lists move whole, equal ones of a key once, and are taken apart after that."""
+    merged = rows.where(F.size(values) > 0).groupBy(*keys).agg(F.collect_set(values).alias("_lists"))
+    return merged.select(*keys, F.explode(F.array_distinct(F.flatten("_lists"))).alias(out)).where(F.col(out).isNotNull())
+
+
 def explode_albums(entries: DataFrame) -> DataFrame:
     """``(object_key, position, album_id, run_ts)``, one row per album element.
 
@@ -68,7 +78,8 @@ def album_genres(entries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def album_markets(entries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``(media_id, market, 'album')`` links."""
-    return _album_values(entries, "available_markets", "market", by).withColumn("media_type", F.lit("album")).distinct()
+    lists = entries.select(*by, F.col("album.id").alias("media_id"), F.col("album.available_markets").alias("markets"))
+    return _distinct_members(lists, (*by, "media_id"), "markets", "market").withColumn("media_type", F.lit("album"))
 
 
 def album_artists(entries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -96,9 +107,8 @@ def album_tracks(tracks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def track_markets(tracks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``(media_id, market, 'track')`` links from each track's own markets."""
-    return (tracks.select(*by, F.col("track.id").alias("media_id"), F.explode("track.available_markets").alias("market"))
-            .where(F.col("market").isNotNull())
-            .withColumn("media_type", F.lit("track")).distinct())
+    lists = tracks.select(*by, F.col("track.id").alias("media_id"), F.col("track.available_markets").alias("markets"))
+    return _distinct_members(lists, (*by, "media_id"), "markets", "market").withColumn("media_type", F.lit("track"))
 
 
 def _track_credits(tracks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
