@@ -47,6 +47,12 @@ def test_market_coverage_moves_lists_instead_of_links(spark):
     assert moved_rows(N.album_markets(entries)) <= 3
 
 
+def test_media_links_move_lists(spark):
+    links = N.media_links(catalog_entries(spark))
+    assert links.where("link = 'market'").count() == 6 * len(MARKETS)
+    assert moved_rows(links) <= 3 * 2 * 6
+
+
 def test_pairs_of_albums_move_once(spark):
     refs = spark.range(3600).select(F.concat(F.lit("p"), (F.col("id") % 60).cast("string")).alias("request_key"),
                                     F.concat(F.lit("a"), F.col("id").cast("string")).alias("album_id"))

@@ -157,27 +157,24 @@ def media_links(entries: DataFrame) -> DataFrame:
     """Artist and market links of albums and their tracks in one
     ``(media_id, link, value, media_type)`` table.
 
-    One pass: each album entry (parsed with album and track artists and markets) emits
-    all of its links as one array, which is exploded once and made distinct once, so the
-    documents are parsed a single time for all four kinds of link."""
+    One pass: each album entry (parsed with album and track artists and markets) emits its
+    links as one list per item and kind, so the documents are parsed a single time for all
+    four kinds of link, and only lists are moved."""
     def credit_ids(arr):
         return F.transform(F.filter(arr, lambda a: a.isNotNull() & non_empty(a.getField("id"))),
                            lambda a: a.getField("id"))
 
     def links(media_id, values, link, media_type):
-        return F.transform(F.filter(values, lambda v: v.isNotNull()),
-                           lambda v: F.struct(media_id.alias("media_id"), F.lit(link).alias("link"),
-                                              v.alias("value"), F.lit(media_type).alias("media_type")))
+        return F.struct(media_id.alias("media_id"), F.lit(link).alias("link"), F.lit(media_type).alias("media_type"), values.alias("values"))
 
     album_id = F.col("album.id")
     usable_tracks = F.filter("album.tracks.items", lambda t: t.isNotNull() & non_empty(t.getField("id")))
-    # a track may lack either list; the other one's links stay
-    per_track = F.transform(usable_tracks, lambda t: F.concat(
-        F.coalesce(links(t.getField("id"), credit_ids(t.getField("artists")), "artist", "track"), F.array()),
-        F.coalesce(links(t.getField("id"), t.getField("available_markets"), "market", "track"), F.array())))
+    per_track = F.transform(usable_tracks, lambda t: F.array(
+        links(t.getField("id"), credit_ids(t.getField("artists")), "artist", "track"),
+        links(t.getField("id"), t.getField("available_markets"), "market", "track")))
     everything = F.concat(
-        F.coalesce(links(album_id, credit_ids(F.col("album.artists")), "artist", "album"), F.array()),
-        F.coalesce(links(album_id, F.col("album.available_markets"), "market", "album"), F.array()),
+        F.array(links(album_id, credit_ids(F.col("album.artists")), "artist", "album"),
+                links(album_id, F.col("album.available_markets"), "market", "album")),
         F.coalesce(F.flatten(per_track), F.array()))
-    return (entries.select(F.explode(everything).alias("l"))
-            .select("l.media_id", "l.link", "l.value", "l.media_type").distinct())
+    return (_distinct_members(entries.select(F.inline(everything)), ("media_id", "link", "media_type"), "values", "value")
+            .select("media_id", "link", "value", "media_type"))
