@@ -53,6 +53,14 @@ def test_media_links_move_lists(spark):
     assert moved_rows(links) <= 3 * 2 * 6
 
 
+def test_explicit_share_moves_lists_and_tracks(spark):
+    tracks = D.track_entries(catalog_entries(spark))
+    share = A.explicit_share_by_market(N.track_markets(tracks), N.tracks_table(tracks))
+    assert {tuple(r) for r in share.collect()} == {(m, 5, 1, 0.2) for m in MARKETS}
+    # 15 lists, 15 tracks and one count of each market from each of four tasks at most; there are 1000 links
+    assert moved_rows(share) <= 30 + 4 * len(MARKETS)
+
+
 def test_pairs_of_albums_move_once(spark):
     refs = spark.range(3600).select(F.concat(F.lit("p"), (F.col("id") % 60).cast("string")).alias("request_key"),
                                     F.concat(F.lit("a"), F.col("id").cast("string")).alias("album_id"))

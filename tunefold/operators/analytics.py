@@ -17,11 +17,11 @@ def album_runtime(albums: DataFrame, album_tracks: DataFrame, tracks: DataFrame)
 
 
 def explicit_share_by_market(track_markets: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Tracks per market and the share flagged explicit."""
+    """Tracks per market and the share flagged explicit; each link and each track comes once."""
     flags = tracks.select("media_id", F.coalesce(F.col("explicit"), F.lit(False)).alias("explicit"))
-    rows = track_markets.select("media_id", "market").join(flags, "media_id", "left")
-    agg = rows.groupBy("market").agg(F.countDistinct("media_id").alias("tracks"),
-                                     F.countDistinct(F.when(F.col("explicit"), F.col("media_id"))).alias("explicit_tracks"))
+    # there are many links for each track, so the tracks are hashed and the links needn't be sorted
+    rows = track_markets.select("media_id", "market").join(flags.hint("shuffle_hash"), "media_id", "left")
+    agg = rows.groupBy("market").agg(F.count("media_id").alias("tracks"), F.count(F.when(F.col("explicit"), 1)).alias("explicit_tracks"))
     return agg.withColumn("explicit_share", F.col("explicit_tracks") / F.col("tracks"))
 
 
