@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.fixtures import LANDED_SCHEMA, album, album_doc, track, ts
+from tunefold.functions.columns import utc_date
+from tunefold.functions.schemas import FEATURE_MEASURES
 from tunefold.operators import analytics as A
 from tunefold.operators import normalize as N
 from tunefold.operators.playlists import related_albums
+from tunefold.plans.structure import build_outputs, write_outputs
 from tunefold.sources import documents as D
+from tunefold.sources import snapshots as S
 
+MEASURES = ", ".join(f"{name} {kind}" for name, kind in FEATURE_MEASURES)
 MARKETS = [f"M{i:03d}" for i in range(200)]
 
 
@@ -61,10 +66,26 @@ def test_explicit_share_moves_lists_and_tracks(spark):
     assert moved_rows(share) <= 30 + 4 * len(MARKETS)
 
 
+def test_daily_snapshots_move_market_lists(spark, tmp_path):
+    entries = catalog_entries(spark).withColumn("snapshot_date", utc_date("run_ts"))
+    outputs = build_outputs(entries, spark.createDataFrame([], "snapshot_date date, run_ts timestamp, id string, " + MEASURES),
+                            by=("snapshot_date",), only=("album_markets", "track_markets"))
+    # lists move for being made distinct and for being gathered by day; there are 3600 links
+    assert moved_rows(outputs["track_markets"]) + moved_rows(outputs["album_markets"]) <= 2 * 3 * 6
+    write_outputs(outputs, str(tmp_path))
+    days = S.read_snapshot(spark, str(tmp_path), "track_markets").groupBy("snapshot_date", "media_type").count().collect()
+    assert len(days) == 3 and {(r["media_type"], r["count"]) for r in days} == {("track", 5 * len(MARKETS))}
+
+
 def test_pairs_of_albums_move_once(spark):
     refs = spark.range(3600).select(F.concat(F.lit("p"), (F.col("id") % 60).cast("string")).alias("request_key"),
                                     F.concat(F.lit("a"), F.col("id").cast("string")).alias("album_id"))
-    related = related_albums(refs)
-    assert related.count() == 3600 * 10
-    # 60 playlists with 60 albums each
-    assert moved_rows(related) <= 1.6 * 60 * 60 * 59
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be sent to all tasks
+    try:
+        related = related_albums(refs)
+        assert related.count() == 3600 * 10
+        # 60 playlists with 60 albums each
+        assert moved_rows(related) <= 2 * 60 * 60 * 59
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -31,11 +31,14 @@ def _newest_by_key(rows: DataFrame, key: str, out_key: str, columns: tuple[str,
     return best.select(*by, out_key, *[F.col(f"_n.{c}").alias(c) for c in columns])
 
 
-def _distinct_members(rows: DataFrame, keys: tuple[str, ...], values: str, out: str) -> DataFrame:
+def _distinct_members(rows: DataFrame, keys: tuple[str, ...], values: str, out: str, together: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``keys + out`` for the members of the lists in ``values`` that are not null.
 
-    Lists move whole, equal ones of a key once, and are taken apart after that."""
+    Lists move whole, equal ones of a key once, and are taken apart after that.  Rows with
+    equal values in the columns ``together`` then lie in few tasks."""
     merged = rows.where(F.size(values) > 0).groupBy(*keys).agg(F.collect_set(values).alias("_lists"))
+    if together:
+        merged = merged.hint("rebalance", *together)
     return merged.select(*keys, F.explode(F.array_distinct(F.flatten("_lists"))).alias(out)).where(F.col(out).isNotNull())
 
 
@@ -76,10 +79,10 @@ def album_genres(entries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return _album_values(entries, "genres", "genre", by).withColumn("media_type", F.lit("album")).distinct()
 
 
-def album_markets(entries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def album_markets(entries: DataFrame, by: tuple[str, ...] = (), together: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``(media_id, market, 'album')`` links."""
     lists = entries.select(*by, F.col("album.id").alias("media_id"), F.col("album.available_markets").alias("markets"))
-    return _distinct_members(lists, (*by, "media_id"), "markets", "market").withColumn("media_type", F.lit("album"))
+    return _distinct_members(lists, (*by, "media_id"), "markets", "market", together).withColumn("media_type", F.lit("album"))
 
 
 def album_artists(entries: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -105,10 +108,10 @@ def album_tracks(tracks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return tracks.select(*by, "album_id", F.col("track.id").alias("track_id")).distinct()
 
 
-def track_markets(tracks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def track_markets(tracks: DataFrame, by: tuple[str, ...] = (), together: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``(media_id, market, 'track')`` links from each track's own markets."""
     lists = tracks.select(*by, F.col("track.id").alias("media_id"), F.col("track.available_markets").alias("markets"))
-    return _distinct_members(lists, (*by, "media_id"), "markets", "market").withColumn("media_type", F.lit("track"))
+    return _distinct_members(lists, (*by, "media_id"), "markets", "market", together).withColumn("media_type", F.lit("track"))
 
 
 def _track_credits(tracks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
