@@ -110,6 +110,8 @@ def test_disguised_words_are_restored_and_scored(spark):
     restore = toxicity.restorer(costs)
     assert [restore(word) for word in hidden] == ["blockhead", "nincompoop", "dunderhead", "dunderhead", "nincompoop"]
     assert restore("It was LATE, in 2026!!") == "it was late, in 2026!!"
+    # made up for the test: a disguised word of any length is restored
+    assert restore("bl0ckhead" * 40) == "blockhead" * 40
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)] + [(None, 1), (5, None), (6, 7)], "doc_id long, label int")
     weights = toxicity.fit_toxicity(docs, labels, costs)
     rows = toxicity.score_toxicity(docs, costs, weights).collect()
