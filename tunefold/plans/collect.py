@@ -25,6 +25,8 @@ from tunefold.sources.tables import read_table
 
 PAGE_STEP = 50
 BATCH_SIZE = 10
+#: Documents that are read back at once, which bounds a task's memory: one may take hundreds of kilobytes.
+DOCUMENTS_AT_ONCE = 200
 HOP_SCHEMA = "object_key string, entity string, request_key string, page_offset bigint, run_ts timestamp, payload string"
 
 
@@ -40,7 +42,7 @@ class CollectionRun:
         """Write the documents a hop reached (each key once) and read them back."""
         rows = docs.select(*[F.col(c.split()[0]) for c in HOP_SCHEMA.split(", ")]).dropDuplicates(["object_key"])
         path = f"{self.out}/hops/hop={hop}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").option("parquet.block.row.count.limit", DOCUMENTS_AT_ONCE).parquet(path)
         return self.spark.read.schema(HOP_SCHEMA).parquet(path)
 
     def dead_letters(self, hop: int, requested: DataFrame, answered: DataFrame) -> None:
