@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +102,11 @@ def test_analysis_of_first_tracks_is_landed(spark, tmp_path):
     found = {r["object_key"] for r in rows if r["object_key"]}
     assert found == set(landed) and all(landed[k] == payloads[k] and isinstance(json.loads(landed[k]), dict) for k in landed)
     assert {r["track_id"] for r in rows if r["error"]} == {r["key"] for r in spark.read.parquet(f"{tmp_path}/dead_letters/hop=6").collect()}
+
+
+def test_landed_hops_are_read_back_in_small_blocks(spark, tmp_path):
+    docs = spark.range(1000).select(F.col("id").cast("string").alias("object_key"), F.lit("albums").alias("entity"), F.lit(None).cast("string").alias("request_key"),
+                                    F.lit(0).cast("bigint").alias("page_offset"), F.timestamp_seconds("id").alias("run_ts"), F.lit("{}").alias("payload"))
+    assert collect.CollectionRun(spark, "", str(tmp_path)).land_hop(3, docs.coalesce(1)).count() == 1000
+    files = [pq.ParquetFile(path).metadata for path in tmp_path.glob("hops/hop=3/*.parquet")]
+    assert max(file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)) <= collect.DOCUMENTS_AT_ONCE
