@@ -20,7 +20,7 @@ from tunefold.plans import collect, discovery, genres, quality, report_jobs, str
 from tunefold.plans.history_sql import SQL
 from tunefold.sources import documents
 from tunefold.sources.labelled import read_labelled_file, write_labelled_file
-from tunefold.sources.tables import read_table
+from tunefold.sources.tables import DOCUMENTS_AT_ONCE, read_table
 
 CASES = {"related_albums": discovery, "snapshot_market_changes": structure, "refetch_queue": quality, "song_profiles": quality,
          "label_analysed_tracks": genres}
@@ -110,3 +110,13 @@ def test_landed_hops_are_read_back_in_small_blocks(spark, tmp_path):
     assert collect.CollectionRun(spark, "", str(tmp_path)).land_hop(3, docs.coalesce(1)).count() == 1000
     files = [pq.ParquetFile(path).metadata for path in tmp_path.glob("hops/hop=3/*.parquet")]
     assert max(file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)) <= collect.DOCUMENTS_AT_ONCE
+
+
+def test_landed_documents_are_read_in_small_batches(spark, tmp_path):
+    spark.range(1000).selectExpr("cast(id as string) object_key", "'{}' payload").coalesce(1).write.parquet(f"{tmp_path}/landed_albums.parquet")
+    albums = read_table(spark, str(tmp_path), "landed_albums")
+    assert len(albums.collect()) == 1000
+    step = albums._jdf.queryExecution().executedPlan()
+    while "numInputBatches" not in step.metrics().keySet().mkString(" "):
+        step = step.children().apply(0)
+    assert step.metrics().apply("numInputBatches").value() >= 1000 / DOCUMENTS_AT_ONCE

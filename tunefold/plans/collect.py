@@ -21,12 +21,10 @@ from tunefold.operators import discovery as K
 from tunefold.session import work_folder
 from tunefold.sources import documents as D
 from tunefold.sources.landing import land
-from tunefold.sources.tables import read_table
+from tunefold.sources.tables import DOCUMENTS_AT_ONCE, read_table
 
 PAGE_STEP = 50
 BATCH_SIZE = 10
-#: Documents that are read back at once, which bounds a task's memory: one may take hundreds of kilobytes.
-DOCUMENTS_AT_ONCE = 200
 HOP_SCHEMA = "object_key string, entity string, request_key string, page_offset bigint, run_ts timestamp, payload string"
 
 
