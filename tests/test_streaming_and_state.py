@@ -80,6 +80,42 @@ def test_structure_incremental_rebuilds_the_run_day_of_late_files(spark, tmp_pat
     assert len(result) == 22
 
 
+def scanned_rows(df):
+    """Run ``df``; the rows that its file scans gave out, as ``(columns, rows)``."""
+    plan = df._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = [(node.output().mkString(","), node.metrics().apply("numOutputRows").value())] if kind in ("FileSourceScanExec", "BatchScanExec") else []
+        children = node.children()
+        return own + [scan for i in range(children.size()) for scan in below(children.apply(i))]
+
+    return below(plan)
+
+
+def test_structure_incremental_counts_without_reading_everything_again(spark, tmp_path):
+    albums_src, features_src = tmp_path / "albums", tmp_path / "features"
+    markets = [f"M{i:03d}" for i in range(200)]
+    # day 4 has an album document without albums, day 5 only text that is not JSON (made up for the test)
+    rows = [album_doc(f"albums/{i}", ts(2, i), [album(f"A{i}", markets=markets)]) for i in range(8)]
+    rows += [album_doc("albums/none", ts(4), []), album_doc("albums/cut", ts(5), '{"albums": [')]
+    land_file(spark, albums_src, "p1", rows + rows[:1])
+    land_file(spark, features_src, "p1", [("f/1", "t", ts(3), ts(3), "null"), ("f/2", "t", ts(5), ts(5), "{")], FEATURE_SCHEMA)
+    result = J.structure_incremental(spark, str(albums_src) + "/*", str(features_src) + "/*", str(tmp_path / "out"), str(tmp_path / "ck"))
+    counts = {(r["snapshot_date"].day, r["output"]): r["row_count"] for r in result.collect()}
+    assert {day for day, _ in counts} == {2, 3, 4} and len(counts) == 33
+    assert counts[2, "albums"] == 8 and counts[2, "album_markets"] == 8 * 200 and counts[2, "track_markets"] == 8
+    assert {n for (day, _), n in counts.items() if day > 2} == {0}
+    scans = scanned_rows(result)
+    assert sum(n for columns, n in scans if "payload" in columns) == 4
+    assert sum(n for _, n in scans) < 100
+
+
 def test_structure_day_rerun_is_unchanged(spark, tmp_path):
     root = tmp_path / "tables"
     rows = [album_doc("albums/1", ts(2, 5), [album("A1")]), album_doc("albums/2", ts(3), [album("A2")])]
