@@ -104,6 +104,23 @@ def test_analysis_of_first_tracks_is_landed(spark, tmp_path):
     assert {r["track_id"] for r in rows if r["error"]} == {r["key"] for r in spark.read.parquet(f"{tmp_path}/dead_letters/hop=6").collect()}
 
 
+def test_keys_and_misses_come_from_landed_hops(spark, tmp_path, monkeypatch):
+    used, misses, batches = [], collect.CollectionRun.dead_letters, collect.K.batch_keys
+
+    def note(*frames):
+        used.extend(df._jdf.queryExecution().optimizedPlan().toString() for df in frames)
+
+    monkeypatch.setattr(collect.CollectionRun, "dead_letters", lambda run, hop, *keys: note(*keys) or misses(run, hop, *keys))
+    monkeypatch.setattr(collect.K, "batch_keys", lambda keys, *args: note(keys) or batches(keys, *args))
+    root = data_dir("sf0.001")
+    assert collect.expand_catalog_job(spark, root, str(tmp_path)).count() > 0
+    # no document is parsed again to find them
+    assert len(used) == 12 and not [plan for plan in used if "from_json" in plan or "parse_json" in plan]
+    requested = {r["key"] for h in range(1, 6) for r in spark.read.parquet(f"{tmp_path}/keys/hop={h}").collect()}
+    missed = {r["key"] for r in spark.read.parquet(f"{tmp_path}/dead_letters").collect()}
+    assert missed < requested and None not in requested and "" not in requested
+
+
 def test_landed_hops_are_read_back_in_small_blocks(spark, tmp_path):
     docs = spark.range(1000).select(F.col("id").cast("string").alias("object_key"), F.lit("albums").alias("entity"), F.lit(None).cast("string").alias("request_key"),
                                     F.lit(0).cast("bigint").alias("page_offset"), F.timestamp_seconds("id").alias("run_ts"), F.lit("{}").alias("payload"))

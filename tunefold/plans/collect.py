Audio analysis (collect_audio_analysis): parse the documents of each hop once

Symptom: A collection run parsed the same documents for every use of their keys: to cut batches, to look keys up, to list the misses and to land the documents.
Evidence: On 0.09 GB, three of the four longest stages parsed the landed albums again, with 13 to 14 CPU seconds each.
Fix: The keys of a hop and the documents that answer them are written once and read back, misses are found from the landed hop, and the first tracks of the last hop are taken over instead of being searched for again. Parsed albums are kept (memory, then disk) while two lists of keys are drawn from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1635 -> 877 s, shuffle 1.93 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 3.74 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 472 -> 504 MB; at 6 GB of input CPU 8178 -> 3512 s, shuffle 12.74 -> 11.50 GB, spill 0.05 -> 0.05 GB, read 51.77 -> 23.47 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 1544 -> 1510 MB; with hot keys, at 1 GB of input CPU 1765 -> 830 s, shuffle 1.93 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 3.73 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 472 -> 504 MB.

@@ -6,12 +6,15 @@ key once (album and artist ids in batches of at most ten), looks the requests up
 landed documents, records keys that no document answers as dead letters, and lands the
 documents it reached before the next hop is derived.  Landing a hop (writing it and
 reading it back) also cuts the plan's lineage, so later hops never recompute earlier ones.
+The keys of a hop and the documents that answer them are written for the same reason: each
+is needed several times, and documents are parsed to find it.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +46,15 @@ class CollectionRun:
         rows.write.mode("overwrite").option("parquet.block.row.count.limit", DOCUMENTS_AT_ONCE).parquet(path)
         return self.spark.read.schema(HOP_SCHEMA).parquet(path)
 
+    def land_keys(self, hop: int, keys: DataFrame) -> DataFrame:
+        """Write the keys a hop requests (each once, none empty) and read them back."""
+        path = f"{self.out}/keys/hop={hop}"
+        keys.select("key").where(non_empty("key")).distinct().write.mode("overwrite").parquet(path)
+        return self.landed_keys(hop)
+
+    def landed_keys(self, hop: int) -> DataFrame:
+        return self.spark.read.schema("key string").parquet(f"{self.out}/keys/hop={hop}")
+
     def dead_letters(self, hop: int, requested: DataFrame, answered: DataFrame) -> None:
         """Requested keys no landed document answered, as ``(hop, entity, key, error)``."""
         missing = requested.join(answered, "key", "left_anti")
@@ -68,20 +80,22 @@ def _parse(hop_docs: DataFrame, ddl: str) -> DataFrame:
 
 def _by_request_key(run: CollectionRun, hop: int, entity: str, keys: DataFrame) -> DataFrame:
     """Documents of ``entity`` whose request key is one of ``keys`` (each requested once)."""
-    requested = keys.where(non_empty("key")).distinct().withColumn("entity", F.lit(entity))
+    requested = run.land_keys(hop, keys).withColumn("entity", F.lit(entity))
     docs = _discovery(run.spark, run.root, entity)
-    reached = docs.join(requested.select(F.col("key").alias("request_key")), "request_key", "left_semi")
-    run.dead_letters(hop, requested, reached.select(F.col("request_key").alias("key")).distinct())
-    return run.land_hop(hop, reached)
+    landed = run.land_hop(hop, docs.join(requested.select(F.col("key").alias("request_key")), "request_key", "left_semi"))
+    run.dead_letters(hop, requested, landed.select(F.col("request_key").alias("key")).distinct())
+    return landed
 
 
 def _batched_holdings(run: CollectionRun, hop: int, entity: str, keys: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Look ids up in batches of at most ten; ``holdings`` maps ``key`` to documents."""
+    """Look landed keys up in batches of at most ten; ``holdings`` maps ``key`` to documents."""
     batches = K.batch_keys(keys, "key", BATCH_SIZE)
     (batches.write.mode("overwrite").parquet(f"{run.out}/requests/hop={hop}"))
     requested = (run.spark.read.parquet(f"{run.out}/requests/hop={hop}")
                  .select(F.explode("keys").alias("key")).withColumn("entity", F.lit(entity)))
-    answered = holdings.join(requested.select("key"), "key", "left_semi")
+    path = f"{run.out}/answers/hop={hop}"
+    holdings.join(requested.select("key"), "key", "left_semi").write.mode("overwrite").parquet(path)
+    answered = run.spark.read.schema("key string, object_key string").parquet(path)
     run.dead_letters(hop, requested, answered.select("key").distinct())
     return answered
 
@@ -100,8 +114,8 @@ def expand_catalog_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     hop2 = _by_request_key(run, 2, "playlisttracks", playlist_keys)
     (hop2.groupBy("request_key").agg((F.max("page_offset") + F.lit(PAGE_STEP)).alias("next_offset"))
      .write.mode("overwrite").parquet(f"{run.out}/page_offsets"))
-    album_keys = (K.playlist_album_refs(_parse(hop2, schemas.PLAYLIST_TRACKS))
-                  .select(F.col("album_id").alias("key")))
+    album_keys = run.land_keys(3, K.playlist_album_refs(_parse(hop2, schemas.PLAYLIST_TRACKS))
+                               .select(F.col("album_id").alias("key")))
 
     landed_albums = read_table(spark, root, "landed_albums")
     album_docs = D.album_documents(landed_albums, (), ("artists",))
@@ -111,24 +125,26 @@ def expand_catalog_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     album_doc_keys = reached_albums.select("object_key").distinct()
     hop3 = run.land_hop(3, _unrequested(landed_albums.join(album_doc_keys, "object_key", "left_semi"), "albums"))
 
-    hop3_entries = D.album_entries(D.album_documents(hop3, (), ("artists",)), named_only=False)
-    first = K.first_track_artists(hop3_entries, named_only=False)
-    first_tracks = (hop3_entries.select(F.get(F.col("album.tracks.items"), 0).getField("id").alias("key"))
-                    .where(non_empty("key")).distinct())
+    hop3_entries = D.album_entries(D.album_documents(hop3, (), ("artists",)), named_only=False).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first_tracks = run.land_keys(5, hop3_entries.select(F.get(F.col("album.tracks.items"), 0).getField("id").alias("key")))
+        first = run.land_keys(4, K.first_track_artists(hop3_entries, named_only=False).select(F.col("artist_id").alias("key")))
+    finally:
+        hop3_entries.unpersist()
     artist_docs = D.artist_documents(read_table(spark, root, "landed_artists"))
     artist_holdings = (artist_docs.select("object_key", F.explode("artists").alias("a"))
                        .where(F.col("a").isNotNull() & non_empty(F.col("a.id")))
                        .select(F.col("a.id").alias("key"), "object_key").distinct())
-    reached_artists = _batched_holdings(run, 4, "artists", first.select(F.col("artist_id").alias("key")), artist_holdings)
+    reached_artists = _batched_holdings(run, 4, "artists", first, artist_holdings)
 
     features = read_table(spark, root, "landed_features").where(D.is_json("payload"))
     track_keys = first_tracks.withColumn("entity", F.lit("audiofeatures"))
     reached_features = features.join(track_keys.select(F.col("key").alias("track_id")), "track_id", "left_semi")
-    run.dead_letters(5, track_keys, reached_features.select(F.col("track_id").alias("key")).distinct())
+    hop5 = run.land_hop(5, _unrequested(reached_features, "audiofeatures", F.col("track_id")))
+    run.dead_letters(5, track_keys, hop5.select(F.col("request_key").alias("key")).distinct())
 
     artist_keys = reached_artists.select("object_key").distinct()
     run.land_hop(4, _unrequested(read_table(spark, root, "landed_artists").join(artist_keys, "object_key", "left_semi"), "artists"))
-    run.land_hop(5, _unrequested(reached_features, "audiofeatures", F.col("track_id")))
     parts = [spark.read.schema(HOP_SCHEMA).parquet(f"{run.out}/hops/hop={h}").select("object_key", "entity") for h in range(6)]
     return reduce(DataFrame.unionByName, parts).distinct()
 
@@ -140,9 +156,7 @@ def collect_audio_analysis_job(spark: SparkSession, root: str, out: str) -> Data
     ``<out>/store``.  Returns ``(track_id, object_key, error)``, and writes the misses as
     dead letters."""
     expand_catalog_job(spark, root, out)
-    albums = spark.read.schema(HOP_SCHEMA).parquet(f"{out}/hops/hop=3")
-    entries = D.album_entries(D.album_documents(albums, (), ()), named_only=False)
-    tracks = entries.select(F.get(F.col("album.tracks.items"), 0)["id"].alias("track_id")).where(non_empty("track_id")).distinct()
+    tracks = CollectionRun(spark, root, out).landed_keys(5).select(F.col("key").alias("track_id"))
     landed = read_table(spark, root, "landed_analysis")
     readable = D.evaluate_once(landed, ["track_id", "object_key", "run_ts"], found=D.parse_document("payload", "struct<meta:variant>"))
     K.enrich_keys(tracks, "track_id", readable.where("found is not null")).write.mode("overwrite").parquet(f"{out}/analysis")
