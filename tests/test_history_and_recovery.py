@@ -84,12 +84,15 @@ def test_file_and_table_give_the_same_genres(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/accuracy").count() == 1
 
 
-def test_report_reads_stored_snapshots_alone(spark, tmp_path):
+def test_report_reads_stored_snapshots_alone(spark, tmp_path, monkeypatch):
     from tunefold.plans import catalog
 
     root = data_dir("sf0.001")
     report_jobs.write_all_snapshots(spark, root, f"{tmp_path}/store")
+    registered, register = [], report_jobs.S.register_views
+    monkeypatch.setattr(report_jobs.S, "register_views", lambda *args: registered.append(args) or register(*args))
     rows = report_jobs.report_stored_snapshots(spark, f"{tmp_path}/store", str(tmp_path)).orderBy("rank").collect()
+    assert len(registered) == 1  # each time lists all files of the store
     assert [(r["market"], r["release_count"]) for r in rows if r["report"] == "top_markets"] == [tuple(r) for r in catalog.top_markets(spark, root).collect()]
     assert [tuple(r)[4:] for r in rows if r["report"] == "top_albums"] == [tuple(r) for r in catalog.top_albums(spark, root).collect()]
 

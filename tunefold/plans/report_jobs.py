@@ -68,6 +68,11 @@ def report_stamp(spark: SparkSession, root: str) -> str:
 def run_report(spark: SparkSession, snapshots: str, out: str, name: str, sql: str, schema: str,
                stamp: str) -> DataFrame:
     S.register_views(spark, snapshots, "merged")
+    return report_from_views(spark, out, name, sql, schema, stamp)
+
+
+def report_from_views(spark: SparkSession, out: str, name: str, sql: str, schema: str, stamp: str) -> DataFrame:
+    """Write the report of views that are registered and read it back."""
     path = write_report_csv(spark.sql(sql), out, name, stamp)
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
@@ -93,8 +98,10 @@ def report_stored_snapshots(spark: SparkSession, snapshots: str, out: str) -> Da
     together, as ``(report, rank, market, release_count, album_name, popularity, artist_name)``."""
     newest = S.read_snapshot(spark, snapshots, "albums").agg(F.date_format(F.max("snapshot_date"), "yyyyMMdd").alias("day")).first()
     stamp = f"{newest['day'] or '00000000'}0000"
-    markets = run_report(spark, snapshots, out, "top_10_markets", TOP_MARKETS_REPORT, "market string, release_count bigint", stamp)
-    albums = run_report(spark, snapshots, out, "top_albums", TOP_ALBUMS_REPORT, "album_name string, popularity bigint, artist_name string", stamp)
+    # one listing of the store's files serves both reports
+    S.register_views(spark, snapshots, "merged")
+    markets = report_from_views(spark, out, "top_10_markets", TOP_MARKETS_REPORT, "market string, release_count bigint", stamp)
+    albums = report_from_views(spark, out, "top_albums", TOP_ALBUMS_REPORT, "album_name string, popularity bigint, artist_name string", stamp)
     places = {"top_markets": (markets, [F.desc("release_count"), F.asc("market")]),
               "top_albums": (albums, [F.desc_nulls_last("popularity"), F.asc("album_name"), F.asc("artist_name")])}
     # ten rows each, so one task may rank them
